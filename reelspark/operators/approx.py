@@ -1,0 +1,19 @@
+"""Top-k recommendation where a small recall loss is acceptable.
+
+Served by the exact blocked scorer: every user's films are scored against a
+broadcast film matrix in tiles with one BLAS product each, which at
+catalogue sizes that fit the broadcast bound is faster than building and
+probing an approximate index, and never misses a film. Catalogues beyond the
+bound are scored in hash chunks by the same operator."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelspark.operators.factors import FactorModel
+
+
+def approx_recommend_items(model: FactorModel, k: int = 10) -> DataFrame:
+    """Top `k` films for every user of `model`: user_id, rank, movie_id, prediction."""
+    return model.recommend_items(k).select("user_id", "rank", "movie_id", F.col("prediction"))
