@@ -16,5 +16,5 @@ def parse_release_date(text: Column | str) -> Column:
     instead of an error, so a bad value never stops a batch or a stream."""
     col = F.col(text) if isinstance(text, str) else text
     return F.when(
-        col.rlike(RELEASE_DATE_PATTERN), F.try_to_date(col, F.lit("d-MMM-yyyy"))
+        col.rlike(RELEASE_DATE_PATTERN), F.try_to_date(col, "d-MMM-yyyy")
     ).cast("date")

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from reelspark.operators.catalog import genre_pairs
 
-VALID_RATING = F.col("rating").between(1, 5)
+
+
+def _valid_rating():
+    return F.col("rating").between(1, 5)
 
 
 def dataset_summary(ratings: DataFrame) -> DataFrame:
@@ -58,8 +61,8 @@ def _per_movie_user(ratings: DataFrame) -> DataFrame:
         .groupBy("movie_id", "user_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.count(F.when(VALID_RATING, 1)).alias("valid_n"),
-            F.sum(F.when(VALID_RATING, F.col("rating"))).alias("valid_sum"),
+            F.count(F.when(_valid_rating(), 1)).alias("valid_n"),
+            F.sum(F.when(_valid_rating(), F.col("rating"))).alias("valid_sum"),
         )
     )
 

@@ -27,7 +27,7 @@ GENRES_SQL = """list_filter([
     CASE WHEN musical = 1 THEN 'Musical' END, CASE WHEN mystery = 1 THEN 'Mystery' END,
     CASE WHEN romance = 1 THEN 'Romance' END, CASE WHEN sci_fi = 1 THEN 'Sci-Fi' END,
     CASE WHEN thriller = 1 THEN 'Thriller' END, CASE WHEN war = 1 THEN 'War' END,
-    CASE WHEN western = 1 THEN 'Western' END], x -> x IS NOT NULL)"""
+    CASE WHEN western = 1 THEN 'Western' END], lambda x: x IS NOT NULL)"""
 
 FOLDED_MOVIES_SQL = f"""SELECT movie_id, title, release_date, video_release_date, imdb_url,
     {GENRES_SQL} AS genres FROM movies"""
@@ -188,6 +188,21 @@ def validate_movies(spark: SparkSession, root: str, output: str | None = None) -
     return spark.read.parquet(path).select("movie_id", "reason")
 
 
+VALIDATE_MOVIES_SQL = """SELECT movie_id, CASE
+    WHEN """ + " OR ".join(
+    f"{flag} IS NULL OR {flag} NOT IN (0, 1)" for flag in [
+        "genre_unknown", "action", "adventure", "animation", "children", "comedy", "crime",
+        "documentary", "drama", "fantasy", "film_noir", "horror", "musical", "mystery",
+        "romance", "sci_fi", "thriller", "war", "western",
+    ]
+) + """ THEN 'bad_flag'
+    WHEN release_date IS NOT NULL AND release_date <> '' AND NOT coalesce(regexp_full_match(release_date,
+        '[0-9]{1,2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+        AND try_strptime(release_date, '%d-%b-%Y') IS NOT NULL, false) THEN 'bad_release_date'
+    END AS reason
+FROM movies"""
+
+
 def dedupe_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The latest rating of every (user, film) pair."""
     return quality.dedupe_ratings(Tables(spark, root).ratings)
@@ -215,5 +230,3 @@ PAGE_RATINGS_SQL = """SELECT position, user_id, movie_id, rating, unix_timestamp
     SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS position FROM ratings)
 WHERE position BETWEEN 1000 AND 1009"""
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"os", "annotations"}]

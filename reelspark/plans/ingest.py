@@ -83,6 +83,13 @@ def export_all_records(spark: SparkSession, root: str, output: str | None = None
     return counts
 
 
+EXPORT_ALL_RECORDS_SQL = """SELECT 'users' AS record_set, count(*) AS records FROM users
+UNION ALL SELECT 'ratings', count(*) FROM ratings
+UNION ALL SELECT 'movies', count(*) FROM movies
+UNION ALL SELECT 'combined_collection', count(*)
+    FROM ratings r JOIN movies m ON r.movie_id = m.movie_id JOIN users u ON r.user_id = u.user_id"""
+
+
 # Publish -------------------------------------------------------------------------
 
 TOPIC_OF_SET = {

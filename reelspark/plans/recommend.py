@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelspark.operators import fusion
 from reelspark.operators.catalog import flags_to_genres
 from reelspark.operators.factors import FactorModel
+from reelspark.plans.catalog import GENRES_SQL
 from reelspark.session import output_dir
 from reelspark.tables import Tables
 
@@ -149,4 +150,78 @@ def approx_recommend_all_users(spark: SparkSession, root: str, k: int = 10) -> D
     return approx_recommend_items(saved_model(spark, root), k)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"os"}]
+
+
+# Reference SQL (DuckDB, one view per input table) for the model queries. The
+# building blocks are shared: scored pairs, U(s) and L(u), then fusion.
+
+def _top_sql(query_table: str, cand_table: str, k: int, query_filter: str = "") -> str:
+    """Top `k` candidates per query by dot product, ties to the smaller id."""
+    return f"""SELECT query_id, cand_id, score, rnk FROM (
+    SELECT q.id AS query_id, c.id AS cand_id, list_dot_product(q.features, c.features) AS score,
+        row_number() OVER (PARTITION BY q.id
+            ORDER BY list_dot_product(q.features, c.features) DESC, c.id) AS rnk
+    FROM {query_table} q, {cand_table} c {query_filter}) WHERE rnk <= {k}"""
+
+
+RECOMMEND_ALL_USERS_SQL = f"""SELECT query_id AS user_id, CAST(rnk AS INTEGER) AS rank,
+    cand_id AS movie_id, score AS prediction
+FROM ({_top_sql('user_factors', 'movie_factors', 10)})"""
+
+RECOMMEND_ALL_MOVIES_SQL = f"""SELECT query_id AS movie_id, CAST(rnk AS INTEGER) AS rank,
+    cand_id AS user_id, score AS prediction
+FROM ({_top_sql('movie_factors', 'user_factors', 5)})"""
+
+TOP_USERS_FOR_MOVIES_SQL = f"""SELECT query_id AS movie_id, CAST(rnk AS INTEGER) AS rank,
+    cand_id AS user_id, score AS prediction
+FROM ({_top_sql('movie_factors', 'user_factors', 5,
+               'WHERE q.id IN (SELECT movie_id FROM recommendation_requests)')})"""
+
+TOP_MOVIES_FOR_USERS_SQL = f"""SELECT query_id AS user_id, CAST(rnk AS INTEGER) AS rank,
+    cand_id AS movie_id, score AS prediction
+FROM ({_top_sql('user_factors', 'movie_factors', 5, 'WHERE q.id IN (SELECT user_id FROM users)')})"""
+
+RECOMMENDATION_IDS_SQL = f"""SELECT user_id, list(movie_id ORDER BY rank) AS movie_ids
+FROM ({TOP_MOVIES_FOR_USERS_SQL}) GROUP BY user_id"""
+
+EXPLODE_RECOMMENDATIONS_SQL = f"""SELECT movie_id AS seed_id, rank AS position, user_id, prediction
+FROM ({TOP_USERS_FOR_MOVIES_SQL})"""
+
+_HOP1_SQL = f"""SELECT query_id AS seed_id, cand_id AS user_id
+FROM ({_top_sql('movie_factors', 'user_factors', 5,
+               'WHERE q.id IN (SELECT movie_id FROM recommendation_requests)')})"""
+
+_HOP2_SQL = f"""SELECT query_id AS user_id, cand_id AS movie_id, rnk
+FROM ({_top_sql('user_factors', 'movie_factors', 5,
+               'WHERE q.id IN (SELECT user_id FROM hop1)')})"""
+
+_FUSED_SQL = f"""WITH hop1 AS ({_HOP1_SQL}), hop2 AS ({_HOP2_SQL}),
+fused AS (SELECT h1.seed_id, h2.movie_id, sum(60 // h2.rnk) AS units
+    FROM hop1 h1 JOIN hop2 h2 ON h1.user_id = h2.user_id GROUP BY h1.seed_id, h2.movie_id)"""
+
+RECIPROCAL_RANK_FUSION_SQL = f"""{_FUSED_SQL}
+SELECT seed_id, movie_id, units / 60.0 AS score FROM fused"""
+
+EXCLUDE_SEED_SQL = f"""{_FUSED_SQL}
+SELECT seed_id, movie_id, units / 60.0 AS score FROM fused WHERE movie_id <> seed_id"""
+
+RANK_BY_SCORE_SQL = f"""{_FUSED_SQL}
+SELECT seed_id, movie_id, units / 60.0 AS score,
+    CAST(row_number() OVER (PARTITION BY seed_id ORDER BY units DESC, movie_id) AS INTEGER) AS rank
+FROM fused WHERE movie_id <> seed_id"""
+
+SIMILAR_MOVIES_SQL = RANK_BY_SCORE_SQL
+
+SIMILAR_MOVIES_DETAILS_SQL = f"""SELECT s.seed_id, s.movie_id, s.score, s.rank, m.title, m.release_date,
+    m.imdb_url, m.genres
+FROM ({RANK_BY_SCORE_SQL}) s JOIN (
+    SELECT movie_id, title, release_date, imdb_url, {GENRES_SQL} AS genres FROM movies) m
+ON s.movie_id = m.movie_id"""
+
+RECOMMEND_FOR_REQUESTS_SQL = f"""SELECT r.request_id, s.movie_id, s.score, s.rank
+FROM recommendation_requests r JOIN ({RANK_BY_SCORE_SQL}) s ON r.movie_id = s.seed_id
+WHERE s.movie_id IN (SELECT movie_id FROM movies)"""
+
+PRECOMPUTE_SIMILAR_MOVIES_SQL = RANK_BY_SCORE_SQL.replace(
+    "WHERE q.id IN (SELECT movie_id FROM recommendation_requests)", ""
+)
