@@ -2,7 +2,7 @@
 
 from reelspark.functions.dates import parse_release_date
 from reelspark.functions.genres import genres_from_flags
-from reelspark.functions.json import decode_json, message_problem, sanitize_nan_tokens
+from reelspark.functions.json import decode_json, message_problem, parse_for_check, sanitize_nan_tokens
 from reelspark.functions.vectors import dot
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "dot",
     "genres_from_flags",
     "message_problem",
+    "parse_for_check",
     "parse_release_date",
     "sanitize_nan_tokens",
 ]

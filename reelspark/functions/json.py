@@ -35,8 +35,17 @@ def _field_type(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
 
 
+def parse_for_check(value: Column | str) -> Column:
+    """The value parsed strictly into a variant (bare NaN values read as
+    null); null when it is not valid JSON. Compute it once per message and
+    pass it to `message_problem`."""
+    raw = F.col(value) if isinstance(value, str) else value
+    return F.try_parse_json(sanitize_nan_tokens(raw.cast("string")))
+
+
 def message_problem(
     value: Column | str,
+    parsed: Column | str,
     schema: T.StructType,
     id_fields: list[str],
 ) -> Column:
@@ -51,8 +60,7 @@ def message_problem(
 
     Fields outside `schema` are ignored."""
     raw = F.col(value) if isinstance(value, str) else value
-    text = raw.cast("string")
-    parsed = F.try_parse_json(sanitize_nan_tokens(text))
+    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
     is_object = F.schema_of_variant(parsed).startswith("OBJECT<")
 
     bad_conditions = []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelspark.functions.json import message_problem
+from reelspark.functions.json import message_problem, parse_for_check
 from reelspark.schemas import (
     COMBINED_TOPIC,
     MOVIES_TOPIC,
@@ -90,27 +90,21 @@ class IndexSink:
         return spark.read.format(self.format).load(self.path)
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until every query has stopped; if one fails, stop the others and
     raise its error."""
-    spark = None
     pending = list(queries)
     while pending:
         for q in list(pending):
-            if not q.isActive:
-                pending.remove(q)
-                error = q.exception()
-                if error is not None:
-                    for other in pending:
-                        other.stop()
-                    raise error
-        if pending:
-            spark = spark or pending[0].sparkSession
             try:
-                spark.streams.awaitAnyTermination(timeout=1)
+                finished = q.awaitTermination(poll_seconds)
             except Exception:
-                pass
-            spark.streams.resetTerminated()
+                for other in pending:
+                    if other is not q:
+                        other.stop()
+                raise
+            if finished or not q.isActive:
+                pending.remove(q)
 
 
 def stream_to_index(
@@ -259,11 +253,12 @@ def classify_messages(records: DataFrame) -> DataFrame:
     the value (empty, not_json, bad_field, missing_id) or null when good."""
     reason = None
     for topic, schema in TOPIC_SCHEMAS.items():
-        problem = message_problem("value", schema, TOPIC_ID_FIELDS[topic])
+        problem = message_problem("value", "_json", schema, TOPIC_ID_FIELDS[topic])
         reason = F.when(F.col("topic") == topic, problem) if reason is None else reason.when(
             F.col("topic") == topic, problem
         )
-    return records.where(F.col("topic").isin(*TOPIC_SCHEMAS)).withColumn("reason", reason)
+    parsed = records.where(F.col("topic").isin(*TOPIC_SCHEMAS)).withColumn("_json", parse_for_check("value"))
+    return parsed.withColumn("reason", reason).drop("_json")
 
 
 @dataclass(frozen=True)
