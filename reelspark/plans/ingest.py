@@ -265,16 +265,16 @@ def stream_ingest_all(spark: SparkSession, root: str, trigger: dict = AVAILABLE_
 _COORDS = ["msg_ts", "part_no", "msg_offset"]
 
 
-def _upsert(spark, root, topic, key, order, value, trigger, output, name):
+def _upsert(spark, root, topic, key, order, value, trigger, output, name, columns, required=()):
     base = output or output_dir(spark, name)
     records = _source(root, [topic]).read_stream(spark)
     decoded = decode_topic(records, topic, keep=_COORDS)
-    table = sk.KeyedTable(os.path.join(base, "table"), tuple(key), tuple(order), tuple(value))
+    table = sk.KeyedTable(os.path.join(base, "table"), tuple(key), tuple(order), tuple(value), tuple(required))
     sk.await_all([sk.upsert_stream(decoded, table, os.path.join(base, "checkpoint"), trigger)])
     result = table.read(spark)
     if result is None:
-        return decoded.sparkSession.createDataFrame([], decoded.select(*key, *value).schema)
-    return result
+        return spark.createDataFrame([], decoded.select(*columns).schema)
+    return result.select(*columns)
 
 
 def upsert_ratings_index(spark: SparkSession, root: str, trigger: dict = AVAILABLE_NOW, output: str | None = None) -> DataFrame:
@@ -282,7 +282,7 @@ def upsert_ratings_index(spark: SparkSession, root: str, trigger: dict = AVAILAB
     event time wins, then the latest message."""
     return _upsert(
         spark, root, RATINGS_TOPIC, ["user_id", "movie_id"], ["unix_timestamp", *_COORDS],
-        ["rating"], trigger, output, "ratings_index",
+        ["rating"], trigger, output, "ratings_index", RATING_FIELDS, required=["unix_timestamp"],
     )
 
 
@@ -290,7 +290,7 @@ def upsert_users_index(spark: SparkSession, root: str, trigger: dict = AVAILABLE
     """User stream merged into a table keyed by user id, latest message wins."""
     return _upsert(
         spark, root, USERS_TOPIC, ["user_id"], _COORDS, ["age", "sex", "occupation", "zip_code"],
-        trigger, output, "users_index",
+        trigger, output, "users_index", ["user_id", "age", "sex", "occupation", "zip_code"],
     )
 
 
@@ -299,15 +299,10 @@ def upsert_movies_index(spark: SparkSession, root: str, trigger: dict = AVAILABL
     wins, release dates parsed."""
     return _upsert(
         spark, root, MOVIES_TOPIC, ["movie_id"], _COORDS, ["title", "release_date", "imdb_url", "genres"],
-        trigger, output, "movies_index",
+        trigger, output, "movies_index", ["movie_id", "title", "release_date", "imdb_url", "genres"],
     )
 
 
-def upsert_ratings_table(result: DataFrame) -> DataFrame:
-    """Column order of the rating index."""
-    return result.select(*RATING_FIELDS)
-
-
 # Quarantine ----------------------------------------------------------------------------
 
 def quarantine_bad_messages(

@@ -180,7 +180,8 @@ class KeyedTable:
     """A table keyed by `key`, fed by micro-batches.
 
     Each micro-batch reduces its records to the latest per key (by the
-    `order` columns, compared left to right) and stores them as one change
+    `order` columns, compared left to right; records missing a key or a
+    `required` column are skipped) and stores them as one change
     set under ``changes/batch_id=N``. The table is the latest change per key
     over all change sets; `compact` folds the change sets into a snapshot.
     Replaying a batch finds its change set complete and writes nothing, and
@@ -191,6 +192,7 @@ class KeyedTable:
     key: tuple[str, ...]
     order: tuple[str, ...]
     value: tuple[str, ...]
+    required: tuple[str, ...] = ()
 
     @property
     def changes_path(self) -> str:
@@ -208,17 +210,18 @@ class KeyedTable:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch (records with key, order and value columns)."""
         keyed = batch
-        for k in self.key:
+        for k in (*self.key, *self.required):
             keyed = keyed.where(F.col(k).isNotNull())
         _write_batch_once(self._latest(keyed), os.path.join(self.changes_path, f"batch_id={batch_id}"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table: one row per key, the latest record's values."""
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The table: one row per key with the latest record's order and
+        value columns; None before the first batch."""
         try:
             changes = spark.read.parquet(self.changes_path)
         except AnalysisException:
             return None
-        return self._latest(changes).select(*self.key, *self.value)
+        return self._latest(changes)
 
 
 def upsert_stream(
