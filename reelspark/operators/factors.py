@@ -70,7 +70,7 @@ class FactorModel:
             row_bytes,
         )
         joined = rows.join(users, user_col, "inner").join(items, item_col, "inner")
-        return joined.select(*rows.columns, dot("_uf", "_if").alias(output_col))
+        return joined.select(*rows.columns, dot("_uf", "_if", rank).alias(output_col))
 
     def rank(self) -> int:
         first = self.item_factors.select("features").first()
@@ -205,8 +205,9 @@ def fit_factor_model(
 
 def rmse(scored: DataFrame, label_col: str = "rating", prediction_col: str = "prediction") -> DataFrame:
     """One row: `rows` scored and the root-mean-square error (null when no
-    rows). Rows with a null label are not counted."""
-    usable = scored.where(F.col(label_col).isNotNull() & F.col(prediction_col).isNotNull())
+    rows). Rows with a null label are not counted; predictions are never
+    null (unscorable rows were already dropped by `predict`)."""
+    usable = scored.where(F.col(label_col).isNotNull())
     err = F.col(label_col).cast("double") - F.col(prediction_col).cast("double")
     return usable.agg(
         F.count(F.lit(1)).cast("long").alias("rows"),

@@ -16,7 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest bucket, in rows; buckets are made smaller when that leaves too few
+# of them to keep every shuffle partition busy.
 DEFAULT_BUCKET_ROWS = 1 << 20
+MIN_BUCKET_ROWS = 1 << 12
+BUCKETS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -32,25 +36,47 @@ class OrderBounds:
         return F.floor((F.col(order_col) - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
 
-def order_bounds(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> OrderBounds:
+def order_bounds(df: DataFrame, order_col: str, bucket_rows: int | None = None) -> OrderBounds:
     """One aggregate pass (min, max, count) that fixes the bucket width so a
-    bucket holds at most `bucket_rows` distinct order values."""
+    bucket holds at most `bucket_rows` distinct order values. By default the
+    bound is 2^20 rows, lowered so there are a few buckets per shuffle
+    partition (never below 4096 rows)."""
     row = df.agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if n == 0 or lo is None:
         return OrderBounds(0, 0, 0, 1)
+    if bucket_rows is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = math.ceil(n / (partitions * BUCKETS_PER_PARTITION))
+        bucket_rows = max(MIN_BUCKET_ROWS, min(DEFAULT_BUCKET_ROWS, spread))
     width = max(1, min(bucket_rows, math.ceil((hi - lo + 1) / max(1, math.ceil(n / bucket_rows)))))
     return OrderBounds(int(lo), int(hi), int(n), int(width))
 
 
-def _prefix_counts(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
+def bucket_counts(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Rows per (group, bucket) as `_n`, with `_before`: the rows of the same
+    group in earlier buckets. One row per occupied (group, bucket) pair."""
     counts = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    return counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+
+def _prefix_counts(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
+    return bucket_counts(keyed, group_cols).drop("_n")
+
+
+def join_on_groups(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Inner equi-join on `columns` where null group values match each other."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in columns], *[c for c in right.columns if c not in columns])
+    cond = None
+    for c in columns:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in columns])
 
 
 def add_position(
@@ -73,7 +99,7 @@ def add_position(
     prefix = _prefix_counts(keyed, group_cols)
     if not group_cols:
         prefix = F.broadcast(prefix)
-    joined = keyed.join(prefix, [*group_cols, "_bucket"], "inner")
+    joined = join_on_groups(keyed, prefix, [*group_cols, "_bucket"])
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
     position = (F.col("_before") + F.row_number().over(inside) - 1).cast("long")
     return joined.withColumn(name, position).drop("_bucket", "_before")
