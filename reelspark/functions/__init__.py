@@ -2,14 +2,23 @@
 
 from reelspark.functions.dates import parse_release_date
 from reelspark.functions.genres import genres_from_flags
-from reelspark.functions.json import decode_json, message_problem, parse_for_check, sanitize_nan_tokens
+from reelspark.functions.json import (
+    decode_json,
+    field_type,
+    message_problem,
+    object_schema,
+    parse_for_check,
+    sanitize_nan_tokens,
+)
 from reelspark.functions.vectors import dot
 
 __all__ = [
     "decode_json",
+    "field_type",
     "dot",
     "genres_from_flags",
     "message_problem",
+    "object_schema",
     "parse_for_check",
     "parse_release_date",
     "sanitize_nan_tokens",

@@ -31,8 +31,12 @@ def sanitize_nan_tokens(text: Column) -> Column:
     return F.regexp_replace(text, _NAN_TOKEN, "$1null")
 
 
-def _field_type(variant: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
+def field_type(parsed: Column | str, field: str) -> Column:
+    """JSON type of top-level `field` of a parsed value, e.g. 'BIGINT',
+    'STRING', 'DECIMAL(2,1)', 'VOID' (null) or 'ARRAY<STRING>'; '' if the
+    field is absent. Compute it once per message and field, as its own column."""
+    col = F.col(parsed) if isinstance(parsed, str) else parsed
+    return F.coalesce(F.schema_of_variant(F.variant_get(col, f"$.{field}", "variant")), F.lit(""))
 
 
 def parse_for_check(value: Column | str) -> Column:
@@ -43,11 +47,20 @@ def parse_for_check(value: Column | str) -> Column:
     return F.try_parse_json(sanitize_nan_tokens(raw.cast("string")))
 
 
+def object_schema(parsed: Column | str) -> Column:
+    """Schema text of a parsed value ('OBJECT<a: BIGINT, ...>'). Compute it
+    once per message, as its own column, and pass it to `message_problem`."""
+    col = F.col(parsed) if isinstance(parsed, str) else parsed
+    return F.schema_of_variant(col)
+
+
 def message_problem(
     value: Column | str,
     parsed: Column | str,
+    schema_text: Column | str,
     schema: T.StructType,
     id_fields: list[str],
+    field_types: dict[str, Column | str] | None = None,
 ) -> Column:
     """The first problem of one message value, or null when it is good.
 
@@ -58,14 +71,25 @@ def message_problem(
       array of strings.
     * ``missing_id``: any of `id_fields` absent, null or NaN.
 
+    `parsed` is `parse_for_check(value)`, `schema_text` its `object_schema`
+    and `field_types` maps field names to their `field_type` columns; each is
+    best computed once per message beforehand.
+
     Fields outside `schema` are ignored."""
     raw = F.col(value) if isinstance(value, str) else value
     parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT<")
+    object_schema = F.col(schema_text) if isinstance(schema_text, str) else schema_text
+    is_object = object_schema.startswith("OBJECT<")
+
+    def kind_of(name: str) -> Column:
+        given = (field_types or {}).get(name)
+        if given is None:
+            return field_type(parsed, name)
+        return F.col(given) if isinstance(given, str) else given
 
     bad_conditions = []
     for field in schema.fields:
-        kind = _field_type(parsed, field.name)
+        kind = kind_of(field.name)
         if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
             ok = kind.isin(*_INTEGER_TYPES)
         elif isinstance(field.dataType, T.StringType):
@@ -74,15 +98,12 @@ def message_problem(
             ok = kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
         else:
             ok = F.lit(True)
-        bad_conditions.append(kind.isNotNull() & (kind != "VOID") & ~ok)
+        bad_conditions.append((kind != "") & (kind != "VOID") & ~ok)
     bad_field = F.lit(False)
     for cond in bad_conditions:
         bad_field = bad_field | cond
 
-    missing = [
-        _field_type(parsed, name).isNull() | (_field_type(parsed, name) == "VOID")
-        for name in id_fields
-    ]
+    missing = [kind_of(name).isin("", "VOID") for name in id_fields]
     missing_id = missing[0]
     for cond in missing[1:]:
         missing_id = missing_id | cond

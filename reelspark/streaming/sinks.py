@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelspark.functions.json import message_problem, parse_for_check
+from reelspark.functions.json import field_type, message_problem, object_schema, parse_for_check
 from reelspark.schemas import (
     COMBINED_TOPIC,
     MOVIES_TOPIC,
@@ -254,14 +254,21 @@ TOPIC_ID_FIELDS = {
 def classify_messages(records: DataFrame) -> DataFrame:
     """Broker records of the four topics plus `reason`: the first problem of
     the value (empty, not_json, bad_field, missing_id) or null when good."""
+    fields = sorted({f.name for schema in TOPIC_SCHEMAS.values() for f in schema.fields})
+    types = {name: f"_type_{name}" for name in fields}
     reason = None
     for topic, schema in TOPIC_SCHEMAS.items():
-        problem = message_problem("value", "_json", schema, TOPIC_ID_FIELDS[topic])
+        problem = message_problem("value", "_json", "_schema", schema, TOPIC_ID_FIELDS[topic], types)
         reason = F.when(F.col("topic") == topic, problem) if reason is None else reason.when(
             F.col("topic") == topic, problem
         )
-    parsed = records.where(F.col("topic").isin(*TOPIC_SCHEMAS)).withColumn("_json", parse_for_check("value"))
-    return parsed.withColumn("reason", reason).drop("_json")
+    parsed = (
+        records.where(F.col("topic").isin(*TOPIC_SCHEMAS))
+        .withColumn("_json", parse_for_check("value"))
+        .withColumn("_schema", object_schema("_json"))
+    )
+    typed = parsed.withColumns({column: field_type("_json", name) for name, column in types.items()})
+    return typed.withColumn("reason", reason).drop("_json", "_schema", *types.values())
 
 
 @dataclass(frozen=True)
