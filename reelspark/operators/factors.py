@@ -170,8 +170,9 @@ def fit_factor_model(
     rating present, rating 1-5). Repeated (user, film) rows each contribute.
 
     The solver shuffles the factor blocks once per iteration; `num_blocks`
-    sets the user and item block counts (default: the shuffle partitions),
-    and the session's checkpoint folder cuts the iteration lineage."""
+    sets the user and item block counts (default: the cluster's default
+    parallelism, one block per core), and the session's checkpoint folder
+    cuts the iteration lineage."""
     from reelspark.session import shared_root
 
     shared_root(ratings.sparkSession)
@@ -179,7 +180,7 @@ def fit_factor_model(
         {user_col: "user_id", item_col: "movie_id", rating_col: "rating"}
     )).select("user_id", "movie_id", "rating")
     check_int_ids(train)
-    blocks = num_blocks or int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = num_blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
