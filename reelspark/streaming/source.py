@@ -11,9 +11,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelspark.functions.dates import parse_release_date
-from reelspark.functions.json import decode_json
+from reelspark.functions.json import decode_json, field_type, parse_for_check
 from reelspark.schemas import (
     COMBINED_TOPIC,
     MOVIES_TOPIC,
@@ -115,16 +116,28 @@ def raw_records(records: DataFrame, topic: str) -> DataFrame:
 def decode_topic(records: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Typed rows of one topic by its declared schema, one per message.
 
-    Movies and combined records get their release date parsed to a date.
-    `keep` lists message coordinates (e.g. part_no, msg_offset) to carry."""
+    Numbers that are not integers, strings given for numbers, bare NaN and
+    broken values give nulls (see `decode_json`). Text and array fields are
+    also null when the JSON value is not a string (or an array of strings),
+    rather than the value's JSON text. Movies and combined records get their
+    release date parsed to a date. `keep` lists message coordinates (e.g.
+    part_no, msg_offset) to carry."""
     schema = TOPIC_SCHEMAS[topic]
     keep = keep or []
-    decoded = records.where(F.col("topic") == topic).select(
-        *keep, decode_json("value", schema).alias("_rec")
-    )
+    textual = [f.name for f in schema.fields if isinstance(f.dataType, (T.StringType, T.ArrayType))]
+    selected = [*keep, decode_json("value", schema).alias("_rec")]
+    if textual:
+        selected.append(parse_for_check("value").alias("_json"))
+    decoded = records.where(F.col("topic") == topic).select(*selected)
+    if textual:
+        decoded = decoded.withColumns({f"_type_{name}": field_type("_json", name) for name in textual})
     columns = []
     for f in schema.fields:
         c = F.col(f"_rec.{f.name}")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(F.col(f"_type_{f.name}") == "STRING", c)
+        elif isinstance(f.dataType, T.ArrayType):
+            c = F.when(F.col(f"_type_{f.name}").isin("ARRAY<STRING>", "ARRAY<VOID>"), c)
         if f.name == "release_date" and topic in (MOVIES_TOPIC, COMBINED_TOPIC):
             c = parse_release_date(c)
         columns.append(c.alias(f.name))
