@@ -100,3 +100,60 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame, users: DataFrame
         F.count(F.lit(1)).cast("long").alias("raters"),
         (F.sum("valid_sum") / F.sum("valid_n")).cast("double").alias("mean_rating"),
     )
+
+
+def rating_distribution(ratings: DataFrame) -> DataFrame:
+    """Rows per stored rating value (null and out-of-range values included),
+    with `valid` telling whether the value is a rating 1-5 and `share` the
+    fraction of all rows. One hash aggregate; the few result rows are
+    combined with the total by a broadcast join."""
+    per_value = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rows"))
+    total = ratings.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
+    joined = per_value.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    return joined.select(
+        "rating",
+        F.coalesce(F.col("rating").between(1, 5), F.lit(False)).alias("valid"),
+        F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") / F.col("_total")).cast("double").alias("share"),
+    )
+
+
+def user_activity(ratings: DataFrame) -> DataFrame:
+    """Per user of the log: rows, distinct films, valid (1-5) ratings and
+    their mean, and the first and last event time (positive times only).
+    Staged like the film statistics: (user, film) partials first, so a
+    single very active user is aggregated on the map side."""
+    positive_time = F.when(F.col("unix_timestamp") > 0, F.col("unix_timestamp"))
+    per_pair = ratings.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(_valid_rating(), 1)).alias("valid_n"),
+        F.sum(F.when(_valid_rating(), F.col("rating"))).alias("valid_sum"),
+        F.min(positive_time).alias("first_ts"),
+        F.max(positive_time).alias("last_ts"),
+    )
+    return per_pair.groupBy("user_id").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count("movie_id").cast("long").alias("movies"),
+        F.sum("valid_n").cast("long").alias("valid_ratings"),
+        (F.sum("valid_sum") / F.sum("valid_n")).cast("double").alias("mean_rating"),
+        F.min("first_ts").alias("first_rated"),
+        F.max("last_ts").alias("last_rated"),
+    )
+
+
+def popular_movies(
+    ratings: DataFrame, movies: DataFrame, top: int = 100, min_raters: int = 20
+) -> DataFrame:
+    """The `top` catalogued films with the most valid ratings among films
+    rated by at least `min_raters` distinct users, with their mean rating
+    and title; ties go to the smaller film id. The cut is a sort with limit,
+    which keeps a top-`top` list per partition of the per-film statistics and
+    merges those; only the final `top` rows are numbered."""
+    from pyspark.sql import Window
+
+    film_stats = movie_rating_stats(ratings).where(F.col("raters") >= min_raters)
+    catalogued = film_stats.join(movies.select("movie_id", "title"), "movie_id", "inner")
+    order = [F.desc("valid_ratings"), F.asc("movie_id")]
+    leaders = catalogued.orderBy(*order).limit(top)
+    ranked = leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "movie_id", "title", "valid_ratings", "raters", "mean_rating")

@@ -114,6 +114,46 @@ FROM (SELECT user_id, rating, unnest(genres) AS genre FROM ({COMBINED_COLLECTION
 GROUP BY genre"""
 
 
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per stored rating value, flagged valid or not, with their share."""
+    return stats.rating_distribution(Tables(spark, root).ratings)
+
+
+RATING_DISTRIBUTION_SQL = """SELECT rating, coalesce(rating BETWEEN 1 AND 5, false) AS valid,
+    count(*) AS rows, count(*) / (SELECT count(*) FROM ratings) AS share
+FROM ratings GROUP BY rating"""
+
+
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user volume, distinct films, valid ratings, mean and time span."""
+    return stats.user_activity(Tables(spark, root).ratings)
+
+
+USER_ACTIVITY_SQL = """SELECT user_id, count(*) AS rows, count(DISTINCT movie_id) AS movies,
+    count(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS valid_ratings,
+    avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating,
+    min(unix_timestamp) FILTER (WHERE unix_timestamp > 0) AS first_rated,
+    max(unix_timestamp) FILTER (WHERE unix_timestamp > 0) AS last_rated
+FROM ratings GROUP BY user_id"""
+
+
+def popular_movies(spark: SparkSession, root: str, top: int = 100, min_raters: int = 20) -> DataFrame:
+    """The most-rated catalogued films among those with enough raters."""
+    t = Tables(spark, root)
+    return stats.popular_movies(t.ratings, t.movies, top, min_raters)
+
+
+POPULAR_MOVIES_SQL = """SELECT CAST(rank AS INTEGER) AS rank, movie_id, title, valid_ratings, raters, mean_rating FROM (
+    SELECT s.*, m.title, row_number() OVER (ORDER BY s.valid_ratings DESC, s.movie_id) AS rank
+    FROM (SELECT movie_id, count(DISTINCT user_id) AS raters,
+            count(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS valid_ratings,
+            avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating
+          FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id) s
+    JOIN movies m ON s.movie_id = m.movie_id
+    WHERE s.raters >= 20)
+WHERE rank <= 100"""
+
+
 def parse_release_date(spark: SparkSession, root: str) -> DataFrame:
     """Each film's release text and its parsed date (null when invalid)."""
     movies = Tables(spark, root).movies

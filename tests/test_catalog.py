@@ -62,6 +62,9 @@ def test_joins_drop_unknown_and_null_keys(spark):
         ("movie_rating_stats", jobs.MOVIE_RATING_STATS_SQL),
         ("genre_rating_summary", jobs.GENRE_RATING_SUMMARY_SQL),
         ("parse_release_date", jobs.PARSE_RELEASE_DATE_SQL),
+        ("rating_distribution", jobs.RATING_DISTRIBUTION_SQL),
+        ("user_activity", jobs.USER_ACTIVITY_SQL),
+        ("popular_movies", jobs.POPULAR_MOVIES_SQL),
         ("dedupe_ratings", jobs.DEDUPE_RATINGS_SQL),
         ("page_ratings", jobs.PAGE_RATINGS_SQL),
         ("validate_ratings", jobs.VALIDATE_RATINGS_SQL),
@@ -79,6 +82,8 @@ def test_catalogue_jobs_match_reference_sql(spark, sf001, duck001, name, sql):
     ("validate_users", jobs.VALIDATE_USERS_SQL),
     ("dedupe_ratings", jobs.DEDUPE_RATINGS_SQL),
     ("movie_rating_stats", jobs.MOVIE_RATING_STATS_SQL),
+    ("rating_distribution", jobs.RATING_DISTRIBUTION_SQL),
+    ("user_activity", jobs.USER_ACTIVITY_SQL),
 ])
 def test_jobs_on_odd_rows_match_reference_sql(spark, odd, duck_odd, name, sql):
     assert_same(getattr(jobs, name)(spark, odd), duck_odd.execute(sql).df())
