@@ -21,6 +21,7 @@ from reelspark.operators import catalog
 from reelspark.operators.joins import broadcast_if_bounded
 from reelspark.schemas import (
     ALL_TOPICS,
+    COMBINED_COLUMNS,
     COMBINED_TOPIC,
     MOVIES_TOPIC,
     RATINGS_TOPIC,
@@ -148,8 +149,8 @@ def decode_json(spark: SparkSession, root: str) -> DataFrame:
 
 # Streams -------------------------------------------------------------------------
 
-def _source(root: str, topics_: list[str] | None = None) -> TopicSource:
-    return table_folder_source(root, topics_)
+def _source(root: str, topics_: list[str] | None = None, starting_offsets: str = "earliest") -> TopicSource:
+    return table_folder_source(root, topics_, starting_offsets=starting_offsets)
 
 
 def _run_to_sink(decoded: DataFrame, name: str, trigger: dict, output: str | None) -> DataFrame:
@@ -163,10 +164,11 @@ def _run_to_sink(decoded: DataFrame, name: str, trigger: dict, output: str | Non
 
 def stream_topic(
     spark: SparkSession, root: str, topic: str = RATINGS_TOPIC, trigger: dict = AVAILABLE_NOW,
-    output: str | None = None,
+    output: str | None = None, starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """Raw records of one topic, delivered by a stream into a folder sink."""
-    records = _source(root, [topic]).read_stream(spark)
+    """Raw records of one topic, delivered by a stream into a folder sink.
+    The start position and the trigger are parameters."""
+    records = _source(root, [topic], starting_offsets).read_stream(spark)
     return _run_to_sink(raw_records(records, topic), "stream_topic", trigger, output)
 
 
@@ -238,16 +240,18 @@ def stream_combined_enrich(spark: SparkSession, root: str, trigger: dict = AVAIL
     movies = broadcast_if_bounded(catalog.flags_to_genres(t.movies), 512)
     users = broadcast_if_bounded(t.users, 128)
     joined = ratings.join(movies, "movie_id", "inner").join(users, "user_id", "inner")
-    from reelspark.schemas import COMBINED_COLUMNS
-
     return _run_to_sink(joined.select(*COMBINED_COLUMNS), "stream_combined_enrich", trigger, None)
 
 
-def stream_ingest_all(spark: SparkSession, root: str, trigger: dict = AVAILABLE_NOW, output: str | None = None) -> DataFrame:
+def stream_ingest_all(
+    spark: SparkSession, root: str, trigger: dict = AVAILABLE_NOW, output: str | None = None,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
     """The ingest job: four concurrent topic-to-sink streams, one checkpoint
-    each. Returns (topic, rows) appended per sink."""
+    each; the start position and the trigger are parameters. Returns
+    (topic, rows) appended per sink."""
     base = output or output_dir(spark, "ingest")
-    records = _source(root, list(ALL_TOPICS)).read_stream(spark)
+    records = _source(root, list(ALL_TOPICS), starting_offsets).read_stream(spark)
     sinks = {
         topic: sk.IndexSink(format="parquet", path=os.path.join(base, "sinks", topic)) for topic in ALL_TOPICS
     }

@@ -5,8 +5,6 @@ requests come from ``recommendation_requests``."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

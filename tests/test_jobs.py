@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from reelspark.operators import catalog, splits
-from reelspark.operators.factors import FactorModel, fit_factor_model, rmse
+from reelspark.operators.factors import FactorModel, rmse
 from reelspark.plans import evaluation, ingest
 from reelspark.schemas import MOVIE_RECORD, RATING_RECORD, USERS
 from reelspark.session import output_dir

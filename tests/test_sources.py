@@ -5,9 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
-
-from reelspark.schemas import GENRE_FLAG_COLUMNS, MOVIES, RATING_RECORD, USERS
+from reelspark.schemas import MOVIES, RATING_RECORD
 from reelspark.session import output_dir
 from reelspark.sources import delimited, records, topics
 
