@@ -54,6 +54,28 @@ def object_schema(parsed: Column | str) -> Column:
     return F.schema_of_variant(col)
 
 
+def type_is_bad(kind: Column | str, dtype: T.DataType) -> Column:
+    """Whether a field of JSON type `kind` (see `field_type`) breaks the
+    declared `dtype`: integers need a number without fraction or exponent,
+    text a string, arrays an array of strings. Absent and null fields pass."""
+    kind = F.col(kind) if isinstance(kind, str) else kind
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
+        ok = kind.isin(*_INTEGER_TYPES)
+    elif isinstance(dtype, T.StringType):
+        ok = kind == "STRING"
+    elif isinstance(dtype, T.ArrayType):
+        ok = kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    else:
+        ok = F.lit(True)
+    return (kind != "") & (kind != "VOID") & ~ok
+
+
+def type_is_missing(kind: Column | str) -> Column:
+    """Whether a field of JSON type `kind` is absent, null or NaN."""
+    kind = F.col(kind) if isinstance(kind, str) else kind
+    return kind.isin("", "VOID")
+
+
 def message_problem(
     value: Column | str,
     parsed: Column | str,
@@ -87,23 +109,11 @@ def message_problem(
             return field_type(parsed, name)
         return F.col(given) if isinstance(given, str) else given
 
-    bad_conditions = []
-    for field in schema.fields:
-        kind = kind_of(field.name)
-        if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            ok = kind.isin(*_INTEGER_TYPES)
-        elif isinstance(field.dataType, T.StringType):
-            ok = kind == "STRING"
-        elif isinstance(field.dataType, T.ArrayType):
-            ok = kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
-        else:
-            ok = F.lit(True)
-        bad_conditions.append((kind != "") & (kind != "VOID") & ~ok)
     bad_field = F.lit(False)
-    for cond in bad_conditions:
-        bad_field = bad_field | cond
+    for field in schema.fields:
+        bad_field = bad_field | type_is_bad(kind_of(field.name), field.dataType)
 
-    missing = [kind_of(name).isin("", "VOID") for name in id_fields]
+    missing = [type_is_missing(kind_of(name)) for name in id_fields]
     missing_id = missing[0]
     for cond in missing[1:]:
         missing_id = missing_id | cond

@@ -149,8 +149,10 @@ def decode_json(spark: SparkSession, root: str) -> DataFrame:
 
 # Streams -------------------------------------------------------------------------
 
-def _source(root: str, topics_: list[str] | None = None, starting_offsets: str = "earliest") -> TopicSource:
-    return table_folder_source(root, topics_, starting_offsets=starting_offsets)
+def _source(
+    root: str, topics_: list[str] | None = None, starting_offsets: str = "earliest", min_partitions: int | None = None
+) -> TopicSource:
+    return table_folder_source(root, topics_, starting_offsets=starting_offsets, min_partitions=min_partitions)
 
 
 def _run_to_sink(decoded: DataFrame, name: str, trigger: dict, output: str | None) -> DataFrame:
@@ -316,7 +318,10 @@ def quarantine_bad_messages(
     the quarantine sink, as a checkpointed stream. Returns (topic, part_no,
     msg_offset, reason) for all messages, reason null for good ones."""
     base = output or output_dir(spark, "quarantine")
-    records = _source(root, list(ALL_TOPICS)).read_stream(spark)
+    # Checking a message is CPU-heavy (a strict parse plus a type per field),
+    # so every micro-batch is spread over all cores.
+    spread = spark.sparkContext.defaultParallelism
+    records = _source(root, list(ALL_TOPICS), min_partitions=spread).read_stream(spark)
     sinks = sk.QuarantineSinks(os.path.join(base, "sinks"))
     sk.await_all([sk.quarantine_stream(records, sinks, os.path.join(base, "checkpoint"), trigger)])
     good = None

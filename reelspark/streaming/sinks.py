@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelspark.functions.json import field_type, message_problem, object_schema, parse_for_check
+from reelspark.functions.json import field_type, object_schema, parse_for_check, type_is_bad, type_is_missing
 from reelspark.schemas import (
     COMBINED_TOPIC,
     MOVIES_TOPIC,
@@ -251,24 +251,52 @@ TOPIC_ID_FIELDS = {
 }
 
 
-def classify_messages(records: DataFrame) -> DataFrame:
+def classify_messages(records: DataFrame, keep_types: bool = False) -> DataFrame:
     """Broker records of the four topics plus `reason`: the first problem of
-    the value (empty, not_json, bad_field, missing_id) or null when good."""
-    fields = sorted({f.name for schema in TOPIC_SCHEMAS.values() for f in schema.fields})
-    types = {name: f"_type_{name}" for name in fields}
-    reason = None
-    for topic, schema in TOPIC_SCHEMAS.items():
-        problem = message_problem("value", "_json", "_schema", schema, TOPIC_ID_FIELDS[topic], types)
-        reason = F.when(F.col("topic") == topic, problem) if reason is None else reason.when(
-            F.col("topic") == topic, problem
-        )
+    the value (empty, not_json, bad_field, missing_id) or null when good.
+
+    Each message is parsed once, each field's JSON type is read once, and
+    each field's bad/missing flag is one small column; the per-topic rules
+    only combine flags, which keeps the generated code compact. With
+    `keep_types`, the type columns (`_type_<field>`) stay on the result so
+    decoding can reuse them."""
+    dtypes = {}
+    for schema in TOPIC_SCHEMAS.values():
+        for f in schema.fields:
+            dtypes.setdefault(f.name, f.dataType)
+    types = {name: f"_type_{name}" for name in sorted(dtypes)}
     parsed = (
         records.where(F.col("topic").isin(*TOPIC_SCHEMAS))
         .withColumn("_json", parse_for_check("value"))
         .withColumn("_schema", object_schema("_json"))
     )
     typed = parsed.withColumns({column: field_type("_json", name) for name, column in types.items()})
-    return typed.withColumn("reason", reason).drop("_json", "_schema", *types.values())
+    flags = typed.withColumns({
+        **{f"_bad_{name}": type_is_bad(types[name], dtypes[name]) for name in types},
+        **{f"_missing_{name}": type_is_missing(types[name]) for name in types},
+    })
+    bad_field = None
+    missing_id = None
+    for topic, schema in TOPIC_SCHEMAS.items():
+        bad = F.lit(False)
+        for f in schema.fields:
+            bad = bad | F.col(f"_bad_{f.name}")
+        missing = F.lit(False)
+        for name in TOPIC_ID_FIELDS[topic]:
+            missing = missing | F.col(f"_missing_{name}")
+        is_topic = F.col("topic") == topic
+        bad_field = F.when(is_topic, bad) if bad_field is None else bad_field.when(is_topic, bad)
+        missing_id = F.when(is_topic, missing) if missing_id is None else missing_id.when(is_topic, missing)
+    raw = F.col("value")
+    reason = (
+        F.when(raw.isNull() | (F.length(raw) == 0), F.lit("empty"))
+        .when(F.col("_json").isNull() | ~F.col("_schema").startswith("OBJECT<"), F.lit("not_json"))
+        .when(bad_field, F.lit("bad_field"))
+        .when(missing_id, F.lit("missing_id"))
+    )
+    flag_columns = [c for c in flags.columns if c.startswith(("_bad_", "_missing_"))]
+    result = flags.withColumn("reason", reason).drop("_json", "_schema", *flag_columns)
+    return result if keep_types else result.drop(*types.values())
 
 
 @dataclass(frozen=True)
@@ -286,16 +314,21 @@ class QuarantineSinks:
         return os.path.join(self.path, "quarantine")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify_messages(batch).checkpoint(eager=True)
-        for topic in TOPIC_SCHEMAS:
-            good = decode_topic(
-                classified.where(F.col("reason").isNull()), topic, keep=["part_no", "msg_offset", "msg_ts"]
+        """Classify one micro-batch once (kept in executor storage for the
+        five writes; a lost block is recomputed from the replayable source)."""
+        classified = classify_messages(batch, keep_types=True).persist()
+        try:
+            for topic in TOPIC_SCHEMAS:
+                good = decode_topic(
+                    classified.where(F.col("reason").isNull()), topic, keep=["part_no", "msg_offset", "msg_ts"]
+                )
+                _write_batch_once(good, os.path.join(self.good_path(topic), f"batch_id={batch_id}"))
+            bad = classified.where(F.col("reason").isNotNull()).select(
+                "topic", "part_no", "msg_offset", "msg_ts", F.col("value").cast("string").alias("value"), "reason"
             )
-            _write_batch_once(good, os.path.join(self.good_path(topic), f"batch_id={batch_id}"))
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            "topic", "part_no", "msg_offset", "msg_ts", F.col("value").cast("string").alias("value"), "reason"
-        )
-        _write_batch_once(bad, os.path.join(self.quarantine_path, f"batch_id={batch_id}"))
+            _write_batch_once(bad, os.path.join(self.quarantine_path, f"batch_id={batch_id}"))
+        finally:
+            classified.unpersist()
 
 
 def quarantine_stream(

@@ -37,6 +37,11 @@ class TopicSource:
       the broker columns, optionally narrowed by `glob`; `max_files_per_trigger`
       bounds each micro-batch. A folder source always starts at its earliest
       file.
+
+    `min_partitions` spreads each micro-batch over at least that many tasks,
+    for CPU-heavy decoding of batches that arrive in few partitions: Kafka
+    splits its offset ranges natively, a folder source is repartitioned
+    round-robin.
     """
 
     format: str = "parquet"
@@ -46,6 +51,7 @@ class TopicSource:
     topics: list[str] = field(default_factory=list)
     starting_offsets: str = "earliest"
     max_files_per_trigger: int | None = None
+    min_partitions: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
@@ -57,6 +63,8 @@ class TopicSource:
                 .option("startingOffsets", self.starting_offsets)
                 .options(**self.options)
             )
+            if self.min_partitions:
+                reader = reader.option("minPartitions", str(self.min_partitions))
             return _from_kafka(reader.load())
         if self.starting_offsets != "earliest":
             raise ValueError("a folder source always starts from its earliest file")
@@ -65,8 +73,10 @@ class TopicSource:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        records = reader.load(self.path)
-        return self._only_topics(records)
+        records = self._only_topics(reader.load(self.path))
+        if self.min_partitions:
+            records = records.repartition(self.min_partitions)
+        return records
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         """The same records as a batch DataFrame (for backfills and checks)."""
@@ -121,15 +131,20 @@ def decode_topic(records: DataFrame, topic: str, keep: list[str] | None = None)
     also null when the JSON value is not a string (or an array of strings),
     rather than the value's JSON text. Movies and combined records get their
     release date parsed to a date. `keep` lists message coordinates (e.g.
-    part_no, msg_offset) to carry."""
+    part_no, msg_offset) to carry. Field types already present on `records`
+    as `_type_<field>` columns (see `classify_messages`) are reused."""
     schema = TOPIC_SCHEMAS[topic]
     keep = keep or []
     textual = [f.name for f in schema.fields if isinstance(f.dataType, (T.StringType, T.ArrayType))]
+    type_columns = [f"_type_{name}" for name in textual]
+    known_types = all(c in records.columns for c in type_columns)
     selected = [*keep, decode_json("value", schema).alias("_rec")]
-    if textual:
+    if textual and known_types:
+        selected += type_columns
+    elif textual:
         selected.append(parse_for_check("value").alias("_json"))
     decoded = records.where(F.col("topic") == topic).select(*selected)
-    if textual:
+    if textual and not known_types:
         decoded = decoded.withColumns({f"_type_{name}": field_type("_json", name) for name in textual})
     columns = []
     for f in schema.fields:
