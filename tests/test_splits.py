@@ -99,3 +99,18 @@ def test_evaluation_splits_are_complete_and_disjoint(spark, sf0001):
     ua = assignments.where("split = 'ua' AND side = 'test'").select("line_no")
     ub = assignments.where("split = 'ub' AND side = 'test'").select("line_no")
     assert ua.intersect(ub).count() == 0
+
+
+def test_single_pass_sides_equal_separate_operators(spark, odd):
+    from reelspark.tables import Tables
+
+    ratings = Tables(spark, odd).ratings
+    sides = splits.evaluation_sides(ratings, 5).select("line_no", "fold", "ua_test", "ub_test")
+    folds = splits.kfold_assign(ratings, 5).select("line_no", "fold")
+    ua = splits.holdout_per_user(ratings, 1, 10, 100000).select("line_no", (F.col("side") == "test").alias("ua_test"))
+    ub = splits.holdout_per_user(ratings, 11, 20, 100000).select("line_no", (F.col("side") == "test").alias("ub_test"))
+    expected = folds.join(ua, "line_no").join(ub, "line_no")
+    assert sorted(sides.collect()) == sorted(expected.select("line_no", "fold", "ua_test", "ub_test").collect())
+    capped = splits.evaluation_sides(ratings, 3, {"small": (2, 4, 50)}).select("line_no", "small_test")
+    held = splits.holdout_per_user(ratings, 2, 4, 50).select("line_no", (F.col("side") == "test").alias("small_test"))
+    assert sorted(capped.collect()) == sorted(held.collect())
