@@ -113,8 +113,8 @@ def similar_movies(
 
     Hop one (top users per seed) is written once to the checkpoint folder,
     since both the second hop and the fusion read it."""
-    hop1 = top_users_for_seeds(model, seeds, n_users).checkpoint(eager=True)
-    hop2 = model.recommend_items(n_movies, hop1.select("user_id").distinct())
-    fused = reciprocal_rank_fusion(hop1, hop2, n_movies)
+    first_hop = top_users_for_seeds(model, seeds, n_users).checkpoint(eager=True)
+    second_hop = model.recommend_items(n_movies, first_hop.select("user_id").distinct())
+    fused = reciprocal_rank_fusion(first_hop, second_hop, n_movies)
     ranked = rank_by_score(exclude_seed(fused))
     return ranked.select("seed_id", "movie_id", "score", "rank")

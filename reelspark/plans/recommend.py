@@ -72,9 +72,9 @@ def recommendation_ids(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def _fused(spark: SparkSession, root: str, n_users: int = 5, n_movies: int = 5) -> DataFrame:
     model = saved_model(spark, root)
-    hop1 = fusion.top_users_for_seeds(model, requested_seeds(spark, root), n_users).checkpoint(eager=True)
-    hop2 = model.recommend_items(n_movies, hop1.select("user_id").distinct())
-    return fusion.reciprocal_rank_fusion(hop1, hop2, n_movies)
+    first_hop = fusion.top_users_for_seeds(model, requested_seeds(spark, root), n_users).checkpoint(eager=True)
+    second_hop = model.recommend_items(n_movies, first_hop.select("user_id").distinct())
+    return fusion.reciprocal_rank_fusion(first_hop, second_hop, n_movies)
 
 
 def reciprocal_rank_fusion(spark: SparkSession, root: str) -> DataFrame:
@@ -185,17 +185,17 @@ FROM ({TOP_MOVIES_FOR_USERS_SQL}) GROUP BY user_id"""
 EXPLODE_RECOMMENDATIONS_SQL = f"""SELECT movie_id AS seed_id, rank AS position, user_id, prediction
 FROM ({TOP_USERS_FOR_MOVIES_SQL})"""
 
-_HOP1_SQL = f"""SELECT query_id AS seed_id, cand_id AS user_id
+_FIRST_HOP_SQL = f"""SELECT query_id AS seed_id, cand_id AS user_id
 FROM ({_top_sql('movie_factors', 'user_factors', 5,
                'WHERE q.id IN (SELECT movie_id FROM recommendation_requests)')})"""
 
-_HOP2_SQL = f"""SELECT query_id AS user_id, cand_id AS movie_id, rnk
+_SECOND_HOP_SQL = f"""SELECT query_id AS user_id, cand_id AS movie_id, rnk
 FROM ({_top_sql('user_factors', 'movie_factors', 5,
-               'WHERE q.id IN (SELECT user_id FROM hop1)')})"""
+               'WHERE q.id IN (SELECT user_id FROM first_hop)')})"""
 
-_FUSED_SQL = f"""WITH hop1 AS ({_HOP1_SQL}), hop2 AS ({_HOP2_SQL}),
+_FUSED_SQL = f"""WITH first_hop AS ({_FIRST_HOP_SQL}), second_hop AS ({_SECOND_HOP_SQL}),
 fused AS (SELECT h1.seed_id, h2.movie_id, sum(60 // h2.rnk) AS units
-    FROM hop1 h1 JOIN hop2 h2 ON h1.user_id = h2.user_id GROUP BY h1.seed_id, h2.movie_id)"""
+    FROM first_hop h1 JOIN second_hop h2 ON h1.user_id = h2.user_id GROUP BY h1.seed_id, h2.movie_id)"""
 
 RECIPROCAL_RANK_FUSION_SQL = f"""{_FUSED_SQL}
 SELECT seed_id, movie_id, units / 60.0 AS score FROM fused"""
