@@ -151,16 +151,22 @@ def add_sorted_position(
     order_cols: list,
     name: str = "position",
     partitions: int | None = None,
+    tiebreak: str | None = None,
 ) -> DataFrame:
     """Add `name`, the 0-based position under a composite sort order.
 
-    The rows are range-partitioned on the order (plus a unique tiebreaker so
-    equal rows still spread over partitions) and checkpointed, which freezes
+    The rows are range-partitioned on the order plus a unique tiebreaker, so
+    equal rows still spread over partitions, and checkpointed, which freezes
     the cut so counting and numbering see the same partitions; positions are
-    the prefix count of earlier partitions plus the rank inside one."""
+    the prefix count of earlier partitions plus the rank inside one. Pass a
+    unique column as `tiebreak`; without one, a generated id is frozen by an
+    extra checkpoint first."""
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.withColumn("_tiebreak", F.monotonically_increasing_id()).checkpoint(eager=True)
+    if tiebreak is None:
+        tagged = df.withColumn("_tiebreak", F.monotonically_increasing_id()).checkpoint(eager=True)
+    else:
+        tagged = df.withColumn("_tiebreak", F.col(tiebreak))
     ranged = (
         tagged.repartitionByRange(partitions, *order_cols, "_tiebreak")
         .withColumn("_part", F.spark_partition_id())
