@@ -13,7 +13,7 @@ import json
 import os
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +35,19 @@ DEFAULT_SEED = 42
 
 @dataclass
 class FactorModel:
-    """User and item factor tables of one model."""
+    """User and item factor tables of one model; `als` keeps the fitted MLlib
+    model when the factors come from a fit in this session."""
 
     user_factors: DataFrame
     item_factors: DataFrame
+    als: ALSModel | None = None
+
+    @classmethod
+    def from_als(cls, model: ALSModel) -> "FactorModel":
+        """Factor tables of a fitted or loaded MLlib ALS model, ids widened to bigint."""
+        users = model.userFactors.select(F.col("id").cast("long").alias("id"), "features")
+        items = model.itemFactors.select(F.col("id").cast("long").alias("id"), "features")
+        return cls(users, items, model)
 
     @property
     def spark(self) -> SparkSession:
@@ -113,8 +122,9 @@ class FactorModel:
     # Storage --------------------------------------------------------------
 
     def save(self, path: str, overwrite: bool = False) -> str:
-        """Write the model as two Parquet folders and a metadata file. Saving
-        to an existing model path fails unless `overwrite` is set."""
+        """Write the model as two Parquet folders and a metadata file, plus the
+        MLlib model (loadable with ``ALSModel.load``) under ``als`` when there
+        is one. Saving to an existing model path fails unless `overwrite` is set."""
         meta_path = os.path.join(path, "metadata")
         mode = "overwrite" if overwrite else "errorifexists"
         meta = self.spark.createDataFrame(
@@ -123,6 +133,11 @@ class FactorModel:
         meta.coalesce(1).write.mode(mode).text(meta_path)
         self.user_factors.select("id", "features").write.mode(mode).parquet(os.path.join(path, "user_factors"))
         self.item_factors.select("id", "features").write.mode(mode).parquet(os.path.join(path, "item_factors"))
+        if self.als is not None:
+            writer = self.als.write()
+            if overwrite:
+                writer = writer.overwrite()
+            writer.save(os.path.join(path, "als"))
         return path
 
     @classmethod
@@ -199,9 +214,7 @@ def fit_factor_model(
             F.col("user_id").cast("int"), F.col("movie_id").cast("int"), F.col("rating").cast("float")
         )
     )
-    users = model.userFactors.select(F.col("id").cast("long").alias("id"), "features")
-    items = model.itemFactors.select(F.col("id").cast("long").alias("id"), "features")
-    return FactorModel(users, items)
+    return FactorModel.from_als(model)
 
 
 def rmse(scored: DataFrame, label_col: str = "rating", prediction_col: str = "prediction") -> DataFrame:

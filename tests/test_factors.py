@@ -93,3 +93,14 @@ def test_training_job_reports_consistent_counts(spark, sf0001):
     row = jobs.train_and_evaluate(spark, sf0001).first()
     assert row.scored_rows <= row.test_rows
     assert row.users > 0
+
+
+def test_fitted_model_is_also_saved_for_mllib(spark, sf0001):
+    from pyspark.ml.recommendation import ALSModel
+
+    model = fit_factor_model(Tables(spark, sf0001).ratings, rank=4, max_iter=2, seed=1)
+    path = output_dir(spark, "als-test")
+    model.save(path)
+    native = ALSModel.load(os.path.join(path, "als"))
+    assert native.rank == 4
+    assert native.userFactors.count() == model.user_factors.count()
