@@ -157,3 +157,42 @@ def popular_movies(
     leaders = catalogued.orderBy(*order).limit(top)
     ranked = leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "movie_id", "title", "valid_ratings", "raters", "mean_rating")
+
+
+def rating_activity_by_month(ratings: DataFrame) -> DataFrame:
+    """Per calendar month (UTC) of the event time: rows, distinct raters,
+    valid (1-5) ratings and their mean. Rows without a positive time are
+    left out. Months are few and each holds many rows, so (month, user)
+    partials are formed first and months are then combined from those."""
+    month = F.date_trunc("month", F.timestamp_seconds(F.col("unix_timestamp"))).cast("date")
+    timed = ratings.where(F.col("unix_timestamp") > 0).withColumn("month", month)
+    per_user = timed.groupBy("month", "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(_valid_rating(), 1)).alias("valid_n"),
+        F.sum(F.when(_valid_rating(), F.col("rating"))).alias("valid_sum"),
+    )
+    return per_user.groupBy("month").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("raters"),
+        F.sum("valid_n").cast("long").alias("valid_ratings"),
+        (F.sum("valid_sum") / F.sum("valid_n")).cast("double").alias("mean_rating"),
+    )
+
+
+def cold_start_summary(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """Users and films that appear in the rating log but have no factor row,
+    with the number of log rows each has: (side 'user' | 'movie', id, rows).
+    These are the rows a factor model cannot score. Counts are hash
+    aggregates; the factor ids are removed with anti-joins."""
+    users = (
+        ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+        .join(user_factors.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+        .select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "rows")
+    )
+    films = (
+        ratings.where(F.col("movie_id").isNotNull())
+        .groupBy("movie_id").agg(F.count(F.lit(1)).alias("rows"))
+        .join(item_factors.select(F.col("id").alias("movie_id")), "movie_id", "left_anti")
+        .select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "rows")
+    )
+    return users.unionByName(films).withColumn("rows", F.col("rows").cast("long"))

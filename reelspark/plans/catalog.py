@@ -152,6 +152,31 @@ POPULAR_MOVIES_SQL = """SELECT CAST(rank AS INTEGER) AS rank, movie_id, title, v
 WHERE rank <= 100"""
 
 
+def rating_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rating volume, raters and mean valid rating."""
+    return stats.rating_activity_by_month(Tables(spark, root).ratings)
+
+
+RATING_ACTIVITY_BY_MONTH_SQL = """SELECT CAST(date_trunc('month', to_timestamp(unix_timestamp)) AS DATE) AS month,
+    count(*) AS rows, count(DISTINCT user_id) AS raters,
+    count(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS valid_ratings,
+    avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating
+FROM ratings WHERE unix_timestamp > 0 GROUP BY 1"""
+
+
+def cold_start_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Log users and films that the saved factor model cannot score."""
+    t = Tables(spark, root)
+    return stats.cold_start_summary(t.ratings, t.user_factors, t.movie_factors)
+
+
+COLD_START_SUMMARY_SQL = """SELECT 'user' AS side, user_id AS id, count(*) AS rows FROM ratings
+WHERE user_id NOT IN (SELECT id FROM user_factors) GROUP BY user_id
+UNION ALL
+SELECT 'movie' AS side, movie_id AS id, count(*) AS rows FROM ratings
+WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT id FROM movie_factors) GROUP BY movie_id"""
+
+
 def parse_release_date(spark: SparkSession, root: str) -> DataFrame:
     """Each film's release text and its parsed date (null when invalid)."""
     movies = Tables(spark, root).movies
