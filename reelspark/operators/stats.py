@@ -196,3 +196,34 @@ def cold_start_summary(ratings: DataFrame, user_factors: DataFrame, item_factors
         .select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "rows")
     )
     return users.unionByName(films).withColumn("rows", F.col("rows").cast("long"))
+
+
+def user_rating_profile(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user of the combined collection (ratings whose user and film
+    exist): rows, the mean valid (1-5) rating, and the favourite genre, the
+    label carried by most of the user's rows (ties to the alphabetically
+    first; null when none of the user's films has a genre) with its row
+    count. Ratings are reduced to (film, user) partials before the genre
+    explode, and the choice of favourite sees at most 19 rows per user."""
+    from pyspark.sql import Window
+
+    known = ratings.join(users.select("user_id"), "user_id", "left_semi")
+    partial = _per_movie_user(known).join(movies.select("movie_id"), "movie_id", "left_semi")
+    totals = partial.groupBy("user_id").agg(
+        F.sum("n").cast("long").alias("rows"),
+        (F.sum("valid_sum") / F.sum("valid_n")).cast("double").alias("mean_rating"),
+    )
+    per_genre = (
+        partial.join(genre_pairs(movies), "movie_id", "inner")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n").cast("long").alias("genre_rows"))
+    )
+    best = Window.partitionBy("user_id").orderBy(F.desc("genre_rows"), F.asc("genre"))
+    favourite = (
+        per_genre.withColumn("_r", F.row_number().over(best))
+        .where(F.col("_r") == 1)
+        .select("user_id", F.col("genre").alias("favourite_genre"), F.col("genre_rows").alias("favourite_rows"))
+    )
+    return totals.join(favourite, "user_id", "left").select(
+        "user_id", "rows", "mean_rating", "favourite_genre", "favourite_rows"
+    )

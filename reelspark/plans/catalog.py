@@ -177,6 +177,24 @@ SELECT 'movie' AS side, movie_id AS id, count(*) AS rows FROM ratings
 WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT id FROM movie_factors) GROUP BY movie_id"""
 
 
+def user_rating_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user rows, mean valid rating and favourite genre."""
+    t = Tables(spark, root)
+    return stats.user_rating_profile(t.ratings, t.movies, t.users)
+
+
+USER_RATING_PROFILE_SQL = f"""WITH c AS ({COMBINED_COLLECTION_SQL}),
+totals AS (SELECT user_id, count(*) AS rows,
+        avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating FROM c GROUP BY user_id),
+per_genre AS (SELECT user_id, genre, count(*) AS genre_rows
+    FROM (SELECT user_id, unnest(genres) AS genre FROM c) GROUP BY user_id, genre),
+fav AS (SELECT user_id, genre AS favourite_genre, genre_rows AS favourite_rows FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY genre_rows DESC, genre) AS r
+    FROM per_genre) WHERE r = 1)
+SELECT t.user_id, t.rows, t.mean_rating, f.favourite_genre, f.favourite_rows
+FROM totals t LEFT JOIN fav f ON t.user_id = f.user_id"""
+
+
 def parse_release_date(spark: SparkSession, root: str) -> DataFrame:
     """Each film's release text and its parsed date (null when invalid)."""
     movies = Tables(spark, root).movies

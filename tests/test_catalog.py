@@ -67,6 +67,7 @@ def test_joins_drop_unknown_and_null_keys(spark):
         ("popular_movies", jobs.POPULAR_MOVIES_SQL),
         ("rating_activity_by_month", jobs.RATING_ACTIVITY_BY_MONTH_SQL),
         ("cold_start_summary", jobs.COLD_START_SUMMARY_SQL),
+        ("user_rating_profile", jobs.USER_RATING_PROFILE_SQL),
         ("dedupe_ratings", jobs.DEDUPE_RATINGS_SQL),
         ("page_ratings", jobs.PAGE_RATINGS_SQL),
         ("validate_ratings", jobs.VALIDATE_RATINGS_SQL),
@@ -88,6 +89,7 @@ def test_catalogue_jobs_match_reference_sql(spark, sf001, duck001, name, sql):
     ("user_activity", jobs.USER_ACTIVITY_SQL),
     ("rating_activity_by_month", jobs.RATING_ACTIVITY_BY_MONTH_SQL),
     ("cold_start_summary", jobs.COLD_START_SUMMARY_SQL),
+    ("user_rating_profile", jobs.USER_RATING_PROFILE_SQL),
 ])
 def test_jobs_on_odd_rows_match_reference_sql(spark, odd, duck_odd, name, sql):
     assert_same(getattr(jobs, name)(spark, odd), duck_odd.execute(sql).df())
