@@ -31,8 +31,11 @@ from pyspark import cloudpickle
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest broadcast matrix, in bytes, and largest score tile, in floats.
+# Largest broadcast matrix, in bytes, and largest score tile, in floats. Every
+# Python worker holds one copy of the matrix, so an executor with c cores may
+# hold c copies; the session setting below lowers or raises the bound.
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+BROADCAST_BYTES_CONF = "spark.reelspark.topk.broadcastBytes"
 TILE_FLOATS = 4 * 1024 * 1024
 
 TOPK_SCHEMA = T.StructType([
@@ -197,18 +200,23 @@ def top_k_dot(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    max_broadcast_bytes: int | None = None,
     tile_floats: int = TILE_FLOATS,
 ) -> DataFrame:
     """For each row of `queries` (id, features), the `k` rows of `candidates`
     (id, features) with the highest dot product: columns query_id, rank
     (1..k), cand_id and score (float32). Exact ties go to the smaller
-    candidate id. Queries with no candidates give no rows."""
+    candidate id. Queries with no candidates give no rows.
+
+    `max_broadcast_bytes` defaults to the session setting
+    ``spark.reelspark.topk.broadcastBytes`` (256 MiB when unset)."""
     queries = queries.select("id", "features")
     candidates = candidates.select("id", "features")
+    spark = queries.sparkSession
+    if max_broadcast_bytes is None:
+        max_broadcast_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
     n_q = queries.count()
     n_c = candidates.count()
-    spark = queries.sparkSession
     if n_q == 0 or n_c == 0 or k <= 0:
         return spark.createDataFrame([], TOPK_SCHEMA)
     rank = len(candidates.select("features").first()["features"])

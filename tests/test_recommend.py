@@ -125,3 +125,18 @@ def test_approximate_top_10_recall(spark, sf001):
     per_user = hit.groupby(approx["user_id"]).mean()
     assert per_user.mean() >= 0.95 and per_user.min() >= 0.7
     assert approx.groupby("user_id").size().eq(10).all()
+
+
+def test_broadcast_bound_comes_from_the_session(spark):
+    rng = np.random.default_rng(11)
+    q = rng.integers(-3, 4, size=(20, 3)).astype(np.float32)
+    c = rng.integers(-3, 4, size=(30, 3)).astype(np.float32)
+    expected = brute_top(np.arange(20), q, np.arange(100, 130), c, 4)
+    spark.conf.set("spark.reelspark.topk.broadcastBytes", "100")
+    try:
+        got = top_k_dot(factors(spark, range(20), q), factors(spark, range(100, 130), c), 4).collect()
+    finally:
+        spark.conf.unset("spark.reelspark.topk.broadcastBytes")
+    for r in got:
+        assert expected[r.query_id][r.rank - 1][0] == r.cand_id
+    assert len(got) == 80
