@@ -181,11 +181,12 @@ class KeyedTable:
 
     Each micro-batch reduces its records to the latest per key (by the
     `order` columns, compared left to right; records missing a key or a
-    `required` column are skipped) and stores them as one change
-    set under ``changes/batch_id=N``. The table is the latest change per key
-    over all change sets; `compact` folds the change sets into a snapshot.
-    Replaying a batch finds its change set complete and writes nothing, and
-    an older record never replaces a newer one, whatever batch it arrives in.
+    `required` column are skipped) and stores them as one change set under
+    ``changes/batch_id=N``. Every `compact_every` batches the table so far is
+    folded into ``snapshots/through=N``; reading takes the newest snapshot
+    plus the change sets after it and keeps the latest record per key.
+    Replaying a batch finds its output complete and writes nothing, and an
+    older record never replaces a newer one, whatever batch it arrives in.
     """
 
     path: str
@@ -193,11 +194,16 @@ class KeyedTable:
     order: tuple[str, ...]
     value: tuple[str, ...]
     required: tuple[str, ...] = ()
+    compact_every: int = 50
 
     @property
     def changes_path(self) -> str:
         return os.path.join(self.path, "changes")
 
+    @property
+    def snapshots_path(self) -> str:
+        return os.path.join(self.path, "snapshots")
+
     def _latest(self, df: DataFrame) -> DataFrame:
         best = F.max(F.struct(*[F.col(c) for c in self.order], *[F.col(c) for c in self.value]))
         reduced = df.groupBy(*self.key).agg(best.alias("_best"))
@@ -213,15 +219,59 @@ class KeyedTable:
         for k in (*self.key, *self.required):
             keyed = keyed.where(F.col(k).isNotNull())
         _write_batch_once(self._latest(keyed), os.path.join(self.changes_path, f"batch_id={batch_id}"))
+        if self.compact_every > 0 and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The table: one row per key with the latest record's order and
-        value columns; None before the first batch."""
+    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        """The newest fully written snapshot (one with its success marker)."""
+        try:
+            labels = spark.read.parquet(self.snapshots_path).select("through").distinct().collect()
+        except AnalysisException:
+            return None
+        for through in sorted((int(r["through"]) for r in labels), reverse=True):
+            if _complete(spark, os.path.join(self.snapshots_path, f"through={through}")):
+                return through
+        return None
+
+    def _resolved(self, spark: SparkSession, through: int | None = None) -> DataFrame | None:
+        columns = [*self.key, *self.order, *self.value]
+        snapshot = self._newest_snapshot(spark)
+        parts = []
+        if snapshot is not None:
+            parts.append(
+                spark.read.parquet(self.snapshots_path).where(F.col("through") == snapshot).select(*columns)
+            )
         try:
             changes = spark.read.parquet(self.changes_path)
         except AnalysisException:
+            changes = None
+        if changes is not None:
+            if snapshot is not None:
+                changes = changes.where(F.col("batch_id") > snapshot)
+            if through is not None:
+                changes = changes.where(F.col("batch_id") <= through)
+            parts.append(changes.select(*columns))
+        if not parts:
             return None
-        return self._latest(changes)
+        union = parts[0]
+        for extra in parts[1:]:
+            union = union.unionByName(extra)
+        return self._latest(union)
+
+    def compact(self, spark: SparkSession, through: int) -> None:
+        """Fold the table up to batch `through` into a snapshot, so later
+        reads skip the change sets it covers."""
+        target = os.path.join(self.snapshots_path, f"through={through}")
+        if _complete(spark, target):
+            return
+        resolved = self._resolved(spark, through)
+        if resolved is not None:
+            resolved.write.mode("append").parquet(target)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The table: one row per key with the latest record's order and
+        value columns; None before the first batch."""
+        return self._resolved(spark)
 
 
 def upsert_stream(
