@@ -198,13 +198,13 @@ fused AS (SELECT h1.seed_id, h2.movie_id, sum(60 // h2.rnk) AS units
     FROM first_hop h1 JOIN second_hop h2 ON h1.user_id = h2.user_id GROUP BY h1.seed_id, h2.movie_id)"""
 
 RECIPROCAL_RANK_FUSION_SQL = f"""{_FUSED_SQL}
-SELECT seed_id, movie_id, units / 60.0 AS score FROM fused"""
+SELECT seed_id, movie_id, CAST(units AS DOUBLE) / 60 AS score FROM fused"""
 
 EXCLUDE_SEED_SQL = f"""{_FUSED_SQL}
-SELECT seed_id, movie_id, units / 60.0 AS score FROM fused WHERE movie_id <> seed_id"""
+SELECT seed_id, movie_id, CAST(units AS DOUBLE) / 60 AS score FROM fused WHERE movie_id <> seed_id"""
 
 RANK_BY_SCORE_SQL = f"""{_FUSED_SQL}
-SELECT seed_id, movie_id, units / 60.0 AS score,
+SELECT seed_id, movie_id, CAST(units AS DOUBLE) / 60 AS score,
     CAST(row_number() OVER (PARTITION BY seed_id ORDER BY units DESC, movie_id) AS INTEGER) AS rank
 FROM fused WHERE movie_id <> seed_id"""
 
