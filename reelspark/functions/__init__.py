@@ -5,10 +5,11 @@ from reelspark.functions.genres import genres_from_flags
 from reelspark.functions.json import (
     decode_json,
     field_type,
-    message_problem,
     object_schema,
     parse_for_check,
     sanitize_nan_tokens,
+    type_is_bad,
+    type_is_missing,
 )
 from reelspark.functions.vectors import dot
 
@@ -17,9 +18,10 @@ __all__ = [
     "field_type",
     "dot",
     "genres_from_flags",
-    "message_problem",
     "object_schema",
     "parse_for_check",
     "parse_release_date",
     "sanitize_nan_tokens",
+    "type_is_bad",
+    "type_is_missing",
 ]

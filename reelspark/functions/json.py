@@ -41,15 +41,15 @@ def field_type(parsed: Column | str, field: str) -> Column:
 
 def parse_for_check(value: Column | str) -> Column:
     """The value parsed strictly into a variant (bare NaN values read as
-    null); null when it is not valid JSON. Compute it once per message and
-    pass it to `message_problem`."""
+    null); null when it is not valid JSON. Compute it once per message."""
     raw = F.col(value) if isinstance(value, str) else value
     return F.try_parse_json(sanitize_nan_tokens(raw.cast("string")))
 
 
 def object_schema(parsed: Column | str) -> Column:
-    """Schema text of a parsed value ('OBJECT<a: BIGINT, ...>'). Compute it
-    once per message, as its own column, and pass it to `message_problem`."""
+    """Schema text of a parsed value ('OBJECT<a: BIGINT, ...>'); a value is
+    one JSON object when the text starts with 'OBJECT<'. Compute it once per
+    message, as its own column."""
     col = F.col(parsed) if isinstance(parsed, str) else parsed
     return F.schema_of_variant(col)
 
@@ -74,53 +74,3 @@ def type_is_missing(kind: Column | str) -> Column:
     """Whether a field of JSON type `kind` is absent, null or NaN."""
     kind = F.col(kind) if isinstance(kind, str) else kind
     return kind.isin("", "VOID")
-
-
-def message_problem(
-    value: Column | str,
-    parsed: Column | str,
-    schema_text: Column | str,
-    schema: T.StructType,
-    id_fields: list[str],
-    field_types: dict[str, Column | str] | None = None,
-) -> Column:
-    """The first problem of one message value, or null when it is good.
-
-    * ``empty``: null or zero bytes.
-    * ``not_json``: not one JSON object (a bare NaN as a field value is fine).
-    * ``bad_field``: a schema field of the wrong JSON type; integers must be
-      numbers without fraction or exponent, text must be a string, arrays an
-      array of strings.
-    * ``missing_id``: any of `id_fields` absent, null or NaN.
-
-    `parsed` is `parse_for_check(value)`, `schema_text` its `object_schema`
-    and `field_types` maps field names to their `field_type` columns; each is
-    best computed once per message beforehand.
-
-    Fields outside `schema` are ignored."""
-    raw = F.col(value) if isinstance(value, str) else value
-    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    object_schema = F.col(schema_text) if isinstance(schema_text, str) else schema_text
-    is_object = object_schema.startswith("OBJECT<")
-
-    def kind_of(name: str) -> Column:
-        given = (field_types or {}).get(name)
-        if given is None:
-            return field_type(parsed, name)
-        return F.col(given) if isinstance(given, str) else given
-
-    bad_field = F.lit(False)
-    for field in schema.fields:
-        bad_field = bad_field | type_is_bad(kind_of(field.name), field.dataType)
-
-    missing = [type_is_missing(kind_of(name)) for name in id_fields]
-    missing_id = missing[0]
-    for cond in missing[1:]:
-        missing_id = missing_id | cond
-
-    return (
-        F.when(raw.isNull() | (F.length(raw) == 0), F.lit("empty"))
-        .when(parsed.isNull() | ~is_object, F.lit("not_json"))
-        .when(bad_field, F.lit("bad_field"))
-        .when(missing_id, F.lit("missing_id"))
-    )
