@@ -9,10 +9,12 @@ the same way."""
 
 from __future__ import annotations
 
-import json
 import os
+import time
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,32 +122,39 @@ class FactorModel:
         )
 
     # Storage --------------------------------------------------------------
+    #
+    # A model folder holds versions: data/<version>/{user_factors,item_factors,als}
+    # and one marker per version under versions/v=<version>, written last. The
+    # newest marker names the current model, so replacing a model never deletes
+    # anything and a save that stops half-way is never loaded.
 
     def save(self, path: str, overwrite: bool = False) -> str:
-        """Write the model as two Parquet folders and a metadata file, plus the
-        MLlib model (loadable with ``ALSModel.load``) under ``als`` when there
-        is one. Saving to an existing model path fails unless `overwrite` is set."""
-        meta_path = os.path.join(path, "metadata")
-        mode = "overwrite" if overwrite else "errorifexists"
-        meta = self.spark.createDataFrame(
-            [(json.dumps({"format": "reelspark-factors", "rank": self.rank()}),)], "value string"
-        )
-        meta.coalesce(1).write.mode(mode).text(meta_path)
-        self.user_factors.select("id", "features").write.mode(mode).parquet(os.path.join(path, "user_factors"))
-        self.item_factors.select("id", "features").write.mode(mode).parquet(os.path.join(path, "item_factors"))
+        """Save the factor tables (and the MLlib model, if any) as a new
+        version of the model at `path`. Saving where a model already exists
+        fails unless `overwrite` is set; the replaced version stays on disk.
+        Returns the version's data folder."""
+        spark = self.spark
+        if _current_version(spark, path) is not None and not overwrite:
+            raise FileExistsError(f"a model already exists at {path}; pass overwrite=True to replace it")
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        data = os.path.join(path, "data", version)
+        self.user_factors.select("id", "features").write.mode("errorifexists").parquet(os.path.join(data, "user_factors"))
+        self.item_factors.select("id", "features").write.mode("errorifexists").parquet(os.path.join(data, "item_factors"))
         if self.als is not None:
-            writer = self.als.write()
-            if overwrite:
-                writer = writer.overwrite()
-            writer.save(os.path.join(path, "als"))
-        return path
+            self.als.write().save(os.path.join(data, "als"))
+        marker = spark.createDataFrame([(version, self.rank())], "version string, rank int")
+        marker.coalesce(1).write.mode("errorifexists").json(os.path.join(path, "versions", f"v={version}"))
+        return data
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
-        """Read a model written by `save`."""
-        spark.read.text(os.path.join(path, "metadata")).first()
-        users = spark.read.schema(FACTORS).parquet(os.path.join(path, "user_factors"))
-        items = spark.read.schema(FACTORS).parquet(os.path.join(path, "item_factors"))
+        """Read the current version of a model saved by `save`."""
+        version = _current_version(spark, path)
+        if version is None:
+            raise FileNotFoundError(f"no saved model at {path}")
+        data = os.path.join(path, "data", version)
+        users = spark.read.schema(FACTORS).parquet(os.path.join(data, "user_factors"))
+        items = spark.read.schema(FACTORS).parquet(os.path.join(data, "item_factors"))
         return cls(users, items)
 
     def factor_rows(self) -> DataFrame:
@@ -155,6 +164,15 @@ class FactorModel:
         return users.unionByName(items)
 
 
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    """Newest version marker of the model folder `path`, or None."""
+    try:
+        row = spark.read.json(os.path.join(path, "versions")).agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row["v"]
+
+
 def check_int_ids(ratings: DataFrame, columns: tuple[str, ...] = ("user_id", "movie_id")) -> None:
     """Raise a clear error when an id cannot be used by the ALS solver, which
     indexes users and items with 32-bit integers."""

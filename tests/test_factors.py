@@ -83,10 +83,11 @@ def test_save_load_round_trip_and_overwrite(spark, sf0001):
     loaded = FactorModel.load(spark, path)
     assert loaded.factor_rows().exceptAll(model.factor_rows()).count() == 0
     assert model.factor_rows().exceptAll(loaded.factor_rows()).count() == 0
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         model.save(path)
-    model.save(path, overwrite=True)
-    assert os.path.basename(path).startswith("model-test")
+    smaller = FactorModel(t.user_factors.limit(3), t.movie_factors)
+    smaller.save(path, overwrite=True)
+    assert FactorModel.load(spark, path).user_factors.count() == 3
 
 
 def test_training_job_reports_consistent_counts(spark, sf0001):
@@ -100,7 +101,7 @@ def test_fitted_model_is_also_saved_for_mllib(spark, sf0001):
 
     model = fit_factor_model(Tables(spark, sf0001).ratings, rank=4, max_iter=2, seed=1)
     path = output_dir(spark, "als-test")
-    model.save(path)
-    native = ALSModel.load(os.path.join(path, "als"))
+    data = model.save(path)
+    native = ALSModel.load(os.path.join(data, "als"))
     assert native.rank == 4
     assert native.userFactors.count() == model.user_factors.count()
