@@ -147,6 +147,25 @@ def decode_json(spark: SparkSession, root: str) -> DataFrame:
     return decode_topic(records, RATINGS_TOPIC, keep=["part_no", "msg_offset"])
 
 
+def late_rating_report(spark: SparkSession, root: str, late_after_seconds: int = 86400) -> DataFrame:
+    """Per arrival day (UTC date of the publish time) of rating messages:
+    messages, messages with a positive event time, late messages (published
+    more than `late_after_seconds` after their event time) and the largest
+    delay in days. This is the late data the rating streams must absorb.
+    Days are few and large, so the counts are plain hash aggregates with
+    map-side partials."""
+    decoded = decode_topic(Tables(spark, root).topic_messages, RATINGS_TOPIC, keep=["msg_ts"])
+    timed = F.col("unix_timestamp") > 0
+    delay = F.unix_timestamp("msg_ts") - F.col("unix_timestamp")
+    late = timed & (delay > late_after_seconds)
+    return decoded.groupBy(F.to_date("msg_ts").alias("arrival_day")).agg(
+        F.count(F.lit(1)).cast("long").alias("messages"),
+        F.count(F.when(timed, 1)).cast("long").alias("timed_messages"),
+        F.count(F.when(late, 1)).cast("long").alias("late_messages"),
+        (F.max(F.when(late, delay)) / F.lit(86400.0)).alias("max_delay_days"),
+    )
+
+
 # Streams -------------------------------------------------------------------------
 
 def _source(

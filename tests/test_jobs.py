@@ -108,3 +108,21 @@ def test_movie_upserts_keep_latest_message(spark, odd):
     cols = ["movie_id", "title", "release_date", "imdb_url", "genres"]
     assert multiset(got.select(*cols)) == multiset(expected.select(*cols))
 
+
+
+def test_late_rating_report_equals_pandas(spark, odd):
+    report = {r.arrival_day: r for r in ingest.late_rating_report(spark, odd).collect()}
+    decoded = decode_topic(Tables(spark, odd).topic_messages, "ratings_topic", keep=["msg_ts"]).toPandas()
+    decoded["day"] = decoded["msg_ts"].dt.date
+    published = decoded["msg_ts"].astype("int64") // 10**9
+    delay = published - decoded["unix_timestamp"]
+    timed = decoded["unix_timestamp"].fillna(0) > 0
+    late = timed & (delay > 86400)
+    for day, group in decoded.groupby("day"):
+        row = report[day]
+        assert row.messages == len(group)
+        assert row.timed_messages == int(timed[group.index].sum())
+        assert row.late_messages == int(late[group.index].sum())
+        if row.late_messages:
+            assert abs(row.max_delay_days - delay[group.index][late[group.index]].max() / 86400) < 1e-9
+    assert len(report) == decoded["day"].nunique()
