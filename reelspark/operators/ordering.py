@@ -6,7 +6,13 @@ bucket, turn the counts into prefix sums (a table with one row per bucket),
 and number rows inside each bucket. A bucket of width w can hold at most w
 rows because `line_no` is unique, so no task ever receives more than w rows,
 whatever the distribution; per-group positions use (group, bucket) pairs,
-which also splits a group that holds a large share of the log."""
+which also splits a group that holds a large share of the log.
+
+The order column is expected to be dense, like an arrival counter: then
+the buckets number about rows / bucket rows and the per-bucket prefix table
+is small (it is broadcast while its bucket bound is under 4M). A sparse
+order column stays correct and keeps every bucket bounded, but yields many
+nearly empty buckets and a correspondingly larger prefix table."""
 
 from __future__ import annotations
 
@@ -35,6 +41,15 @@ class OrderBounds:
     def bucket(self, order_col: str):
         return F.floor((F.col(order_col) - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
+    @property
+    def max_buckets(self) -> int:
+        """Upper bound on the number of buckets, known before any scan."""
+        return (self.high - self.low) // self.width + 1 if self.rows else 0
+
+
+# Largest per-bucket prefix table (rows) that is broadcast; 16 bytes per row.
+MAX_BROADCAST_BUCKETS = 1 << 22
+
 
 def order_bounds(df: DataFrame, order_col: str, bucket_rows: int | None = None) -> OrderBounds:
     """One aggregate pass (min, max, count) that fixes the bucket width so a
@@ -97,7 +112,7 @@ def add_position(
     bounds = bounds or order_bounds(df, order_col)
     keyed = df.withColumn("_bucket", bounds.bucket(order_col))
     prefix = _prefix_counts(keyed, group_cols)
-    if not group_cols:
+    if not group_cols and bounds.max_buckets <= MAX_BROADCAST_BUCKETS:
         prefix = F.broadcast(prefix)
     joined = join_on_groups(keyed, prefix, [*group_cols, "_bucket"])
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
