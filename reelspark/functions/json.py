@@ -13,15 +13,20 @@ _NAN_TOKEN = r"([:\[,]\s*)NaN(?=\s*[,}\]])"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def decode_json(value: Column | str, schema: T.StructType) -> Column:
+def decode_json(value: Column | str, schema: T.StructType, corrupt_column: str | None = None) -> Column:
     """Parse a binary or text JSON value against `schema` (a struct column).
 
     Permissive: unknown fields are ignored; a field that is absent, null, a
     bare NaN or of the wrong type (a string "4", a fraction 3.5) becomes null
     while the other fields keep their values; a null, empty or unparseable
-    value gives a struct of nulls. Nothing is dropped."""
+    value gives a struct of nulls. Nothing is dropped. With `corrupt_column`,
+    the struct also carries that text field, holding the raw value of every
+    message that did not parse cleanly."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col.cast("string"), schema)
+    if corrupt_column is None:
+        return F.from_json(col.cast("string"), schema)
+    extended = T.StructType([*schema.fields, T.StructField(corrupt_column, T.StringType(), True)])
+    return F.from_json(col.cast("string"), extended, {"columnNameOfCorruptRecord": corrupt_column})
 
 
 def sanitize_nan_tokens(text: Column) -> Column:

@@ -92,3 +92,21 @@ def test_split_file_order(spark):
         with open(os.path.join(path, part)) as fh:
             ordered += fh.read().splitlines()
     assert ordered == ["1\t\t2\t1", "1\t9\t3\t5", "1\t10\t3\t5", "2\t1\t3\t5"]
+
+
+def test_file_order_columns_reproduce_line_order(spark):
+    lines = [f"{i}\t{i % 7}\t{1 + i % 5}\t{1000 + i}" for i in range(200)]
+    path = write_lines(spark, lines, "ordered-ratings")
+    df = delimited.read_ratings(spark, path, file_order=True)
+    ordered = df.orderBy("source_file", "source_block", "source_row").select("user_id").collect()
+    assert [r.user_id for r in ordered] == list(range(200))
+
+
+def test_decode_can_keep_corrupt_values(spark):
+    from reelspark.functions.json import decode_json
+
+    # Made-up message values, one of them broken.
+    df = spark.createDataFrame([('{"user_id": 1}',), ('{"user_id": 2',)], "value string")
+    rows = df.select(decode_json("value", RATING_RECORD, "_corrupt").alias("d")).select("d.*").collect()
+    assert rows[0].user_id == 1 and rows[0]._corrupt is None
+    assert rows[1].user_id is None and rows[1]._corrupt == '{"user_id": 2'

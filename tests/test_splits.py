@@ -114,3 +114,14 @@ def test_single_pass_sides_equal_separate_operators(spark, odd):
     capped = splits.evaluation_sides(ratings, 3, {"small": (2, 4, 50)}).select("line_no", "small_test")
     held = splits.holdout_per_user(ratings, 2, 4, 50).select("line_no", (F.col("side") == "test").alias("small_test"))
     assert sorted(capped.collect()) == sorted(held.collect())
+
+
+def test_sampled_split_covers_every_row(spark, sf0001):
+    from reelspark.tables import Tables
+
+    ratings = Tables(spark, sf0001).ratings
+    sampled = splits.random_split(ratings, seed=3, method="sample")
+    assert sampled.count() == ratings.count()
+    assert sampled.select("line_no").distinct().count() == ratings.count()
+    with pytest.raises(ValueError):
+        splits.random_split(ratings, method="other")
