@@ -215,11 +215,20 @@ def top_k_dot(
     spark = queries.sparkSession
     if max_broadcast_bytes is None:
         max_broadcast_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
-    n_q = queries.count()
-    n_c = candidates.count()
+    # Row counts of both sides and the vector length, in one job.
+    sides = (
+        queries.select(F.lit(0).alias("_side"), F.size("features").alias("_d"))
+        .unionByName(candidates.select(F.lit(1).alias("_side"), F.size("features").alias("_d")))
+        .groupBy("_side")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("_d").alias("d"))
+        .collect()
+    )
+    sizes = {r["_side"]: r for r in sides}
+    n_q = sizes[0]["n"] if 0 in sizes else 0
+    n_c = sizes[1]["n"] if 1 in sizes else 0
     if n_q == 0 or n_c == 0 or k <= 0:
         return spark.createDataFrame([], TOPK_SCHEMA)
-    rank = len(candidates.select("features").first()["features"])
+    rank = int(sizes[1]["d"])
     row_bytes = 4 * rank + 8
     broadcast_candidates = n_c <= n_q
     small, big, n_small = (candidates, queries, n_c) if broadcast_candidates else (queries, candidates, n_q)
