@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelspark.operators import fusion
 from reelspark.operators.catalog import flags_to_genres
 from reelspark.operators.factors import FactorModel
+from reelspark.operators.joins import broadcast_if_bounded
 from reelspark.plans.catalog import GENRES_SQL
 from reelspark.session import output_dir
 from reelspark.tables import Tables
@@ -115,11 +116,17 @@ def similar_movies_details(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_for_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every logged request answered in batch: (request_id, movie_id, score,
-    rank). Each distinct seed is computed once and joined back to all the
-    requests naming it, so a heavily requested film costs no more than any
-    other (the per-seed result holds at most 25 rows)."""
+    rank). Each distinct seed is computed once (at most 25 rows per seed),
+    written to the checkpoint folder, and joined back to all the requests
+    naming it; within the size bound the answers are broadcast, so a heavily
+    requested film never gathers its requests in one shuffle partition."""
     t = Tables(spark, root)
-    answers = with_details(similar_movies(spark, root), t.movies).select("seed_id", "movie_id", "score", "rank")
+    answers = (
+        with_details(similar_movies(spark, root), t.movies)
+        .select("seed_id", "movie_id", "score", "rank")
+        .checkpoint(eager=True)
+    )
+    answers = broadcast_if_bounded(answers, 64)
     requests = t.recommendation_requests.select("request_id", F.col("movie_id").alias("seed_id"))
     return requests.join(answers, "seed_id", "inner").select("request_id", "movie_id", "score", "rank")
 
