@@ -85,3 +85,19 @@ def test_detector_flags_a_global_window(spark, sf0001):
     ratings = Tables(spark, sf0001).ratings
     numbered = ratings.withColumn("p", F.row_number().over(Window.orderBy("line_no")))
     assert unpartitioned_windows_over_raw_rows(plan_lines(numbered)) != []
+
+
+def test_top_films_for_all_users_has_no_shuffle(spark, sf0001):
+    from reelspark.plans import recommend
+
+    text = "\n".join(plan_lines(recommend.recommend_all_users(spark, sf0001)))
+    assert "MapInArrow" in text
+    assert "Exchange" not in text
+
+
+def test_request_answers_are_broadcast(spark, sf0001):
+    from reelspark.plans import recommend
+
+    text = "\n".join(plan_lines(recommend.recommend_for_requests(spark, sf0001)))
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
