@@ -254,9 +254,9 @@ def validate_users(spark: SparkSession, root: str, output: str | None = None) ->
 
 VALIDATE_USERS_SQL = """SELECT user_id, CASE
     WHEN age IS NOT NULL AND age NOT BETWEEN 5 AND 100 THEN 'bad_age'
-    WHEN sex IS NOT NULL AND upper(trim(sex)) NOT IN ('M', 'F') THEN 'bad_sex'
+    WHEN sex IS NOT NULL AND upper(regexp_replace(sex, '^\\s+|\\s+$', '', 'g')) NOT IN ('M', 'F') THEN 'bad_sex'
     WHEN occupation IS NOT NULL
-        AND lower(trim(occupation)) NOT IN (SELECT occupation FROM occupation_names)
+        AND lower(regexp_replace(occupation, '^\\s+|\\s+$', '', 'g')) NOT IN (SELECT occupation FROM occupation_names)
         THEN 'unknown_occupation'
     END AS reason
 FROM users"""

@@ -125,12 +125,13 @@ def test_user_checks_first_reason(spark):
             (3, 40, " f", "WRITER ", None),
             (4, None, None, "astronaut", None),
             (5, None, None, None, None),
+            (6, 30, "\tm\n", " writer\t", None),
         ],
         USERS,
     )
     occupations = spark.createDataFrame([("writer",)], "occupation string")
     got = {r.user_id: r.reason for r in quality.check_users(users, occupations).collect()}
-    assert got == {1: "bad_age", 2: "bad_sex", 3: None, 4: "unknown_occupation", 5: None}
+    assert got == {1: "bad_age", 2: "bad_sex", 3: None, 4: "unknown_occupation", 5: None, 6: None}
 
 
 def test_rating_checks_first_reason(spark):
