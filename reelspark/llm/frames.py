@@ -40,22 +40,28 @@ def with_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select(*kept, *[value.alias(name) for name, value in columns.items()])
 
 
+def bit_set(keys: DataFrame, place: Column) -> DataFrame:
+    """(`word`, `bits`): the values of `place` (0 to FILTER_BITS - 1) as a bit set of
+    at most FILTER_BITS / 64 rows, however many keys there are."""
+    return (
+        keys.select(place.alias("_place"))
+        .groupBy(F.shiftright("_place", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_place % 64 as int))")).alias("bits"))
+    )
+
+
 def maybe_among(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Rows of `df` whose `key` may be in the one column of `keys`.
 
     No row whose key is there is lost; others get through at a rate of about
-    (number of keys) / FILTER_BITS. The broadcast table is a bit set of a fixed
-    size (at most FILTER_BITS / 64 rows), however many keys there are. Put it
+    (number of keys) / FILTER_BITS. The broadcast bit set has a fixed size. Put this
     before a join to keep most wide rows out of the shuffle."""
-    place = F.pmod(F.xxhash64(F.col(keys.columns[0])), F.lit(FILTER_BITS))
-    bits = (
-        keys.select(place.alias("_place"))
-        .groupBy(F.shiftright("_place", 6).alias("_word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_place % 64 as int))")).alias("_bits"))
-    )
-    own = F.pmod(F.xxhash64(F.col(key)), F.lit(FILTER_BITS))
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name)), F.lit(FILTER_BITS))
+
+    bits = bit_set(keys, place(keys.columns[0])).toDF("_word", "_bits")
     return (
-        df.withColumn("_own", own)
+        df.withColumn("_own", place(key))
         .join(F.broadcast(bits), F.shiftright("_own", 6) == F.col("_word"))
         .where("shiftright(_bits, cast(_own % 64 as int)) & 1 = 1")
         .drop("_own", "_word", "_bits")
