@@ -7,9 +7,10 @@ give 256 tables of 6, which would take 1,536 minhashes one by one. Two documents
 in a table when they share a half key on both sides, so half keys that only one
 document has are dropped before any pair is formed.
 
-Candidates are confirmed on their full shingle sets. Links within a table go to its
-smallest document first; only documents that this leaves in different components
-are compared with each other.
+Candidates are confirmed on their full shingle sets. The documents of a table are first
+compared with a few heads among them, which joins large groups of copies without
+comparing all their pairs. Only documents that this leaves in different components are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -30,15 +31,20 @@ SIMILAR_PERCENT = 75
 HALF_KEYS, HALF_ROWS = 16, 3
 MINHASHES = 2 * HALF_KEYS * HALF_ROWS
 
-# Of 96 one-bit minhashes, a pair at 0.75 has 84 alike on average; fewer than 64
-# are six standard deviations away.
-LEAST_ALIKE = 64
+# A parity sketch has a bit for each hash place, set if an odd number of shingles fall
+# there. Two sketches differ in at most as many bits as the sets differ in shingles.
+# Sets over SKETCHED shingles are thinned by halves first.
+SKETCH_BITS, SKETCHED = 1024, 256
+_LONGS = SKETCH_BITS // 64
+
+# Documents of each table that all others there are compared with first.
+HEADS = 6
 
 _FACTORS = scrambled(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 2048
 
 SIGNATURE = (
-    "doc_id long, n_shingles long, set_sum long, set_mix long, first array<long>, second array<long>, bits array<long>"
+    "doc_id long, n_shingles long, set_sum long, set_mix long, first array<long>, second array<long>, halvings int, sketch array<long>"
 )
 
 
@@ -50,26 +56,32 @@ def minhashes(values: np.ndarray) -> np.ndarray:
     return least
 
 
+def parity_sketch(values: np.ndarray, halvings: int) -> np.ndarray:
+    """The sketch of the 1 in 2**halvings values that are smallest by their leading bits."""
+    kept = values[(values >> np.uint64(32)) < np.uint64(2**32 >> halvings)]
+    odd = np.bincount((kept & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signature(values: np.ndarray) -> tuple:
     """What a document's shingle set is matched by, in the order of SIGNATURE."""
-    least = minhashes(values)
-    rows = scrambled(least).reshape(2 * HALF_KEYS, HALF_ROWS)
+    rows = scrambled(minhashes(values)).reshape(2 * HALF_KEYS, HALF_ROWS)
     halves = np.arange(1, 2 * HALF_KEYS + 1, dtype=np.uint64)
     for i in range(HALF_ROWS):
         halves = scrambled(halves + rows[:, i])
-    bits = np.packbits((rows & np.uint64(1)).astype(np.uint8).ravel())
-    packed = np.concatenate([bits, np.zeros(-len(bits) % 8, np.uint8)]).view(np.int64)
     signed = halves.view(np.int64)
     sums = np.array([values.sum(dtype=np.uint64), scrambled(values).sum(dtype=np.uint64)]).view(np.int64)
-    return len(values), int(sums[0]), int(sums[1]), signed[:HALF_KEYS], signed[HALF_KEYS:], packed
+    halvings = ((len(values) - 1) // SKETCHED).bit_length()
+    sketch = np.concatenate([parity_sketch(values, halvings), parity_sketch(values, halvings + 1)])
+    return len(values), int(sums[0]), int(sums[1]), signed[:HALF_KEYS], signed[HALF_KEYS:], halvings, sketch
 
 
 def _signatures(batches):
     known = WordHashes()
     for batch in batches:
-        made = [signature(s) if len(s := shingles(t, known)) else (0, 0, 0, [], [], []) for t in batch.column(1).to_pylist()]
-        columns = list(zip(*made)) or [()] * 6
-        kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 3
+        made = [signature(s) if len(s := shingles(t, known)) else (0, 0, 0, [], [], 0, []) for t in batch.column(1).to_pylist()]
+        columns = list(zip(*made)) or [()] * 7
+        kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2 + [pa.int32(), pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
             names=[f.split()[0] for f in SIGNATURE.split(", ")],
@@ -87,14 +99,22 @@ def _similar(common: Column, a: Column, b: Column) -> Column:
     return 100 * common >= SIMILAR_PERCENT * (a + b - common)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _plausible(n: str, halvings: str, sketch: str, n2: str, halvings2: str, sketch2: str) -> Column:
+    """Whether two sets may be similar, by size and sketch.
+
+    Never wrong about sets that weren't thinned. Of thinned ones, the difference of a
+    similar pair seems too large by five standard deviations at most."""
+    more = F.greatest(halvings, halvings2)  # sizes that fit are at most one halving apart
+    own, other = F.when(F.col(halvings) < more, _LONGS).otherwise(0), F.when(F.col(halvings2) < more, _LONGS).otherwise(0)
+    differ = sum((F.bit_count(F.get(sketch, own + i).bitwiseXOR(F.get(sketch2, other + i))) for i in range(_LONGS)), F.lit(0))
+    most = (F.col(n) + F.col(n2)) * ((100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)) / F.pow(F.lit(2.0), more)
+    return _similar(F.least(n, n2), F.col(n), F.col(n2)) & (differ <= most + F.when(more > 0, 5 * F.sqrt(most)).otherwise(0.001))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of `pairs` (`a`, `b`) that are similar by their full shingle sets."""
-    pairs = settled(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = maybe_among(texts, "id", wanted).mapInArrow(_sets, "id long, shingles array<long>")
     return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b")), "b")
+        pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
         .where(_similar(F.size(F.array_intersect("_a", "_b")), F.size("_a"), F.size("_b")))
         .select("a", "b")
     )
@@ -125,33 +145,37 @@ def near_duplicate_links(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     distinct = filled.join(firsts.select(F.col("one").alias("doc_id")), "doc_id", "left_semi")
 
     keys = settled(table_keys(distinct))
-    heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("_last")).where("head < _last").drop("_last")
-    about = distinct.select("doc_id", "n_shingles", "bits")
-    size_fits = _similar(F.least("n", "m"), F.col("n"), F.col("m"))  # the most they can have in common
-    alike = sum((F.bit_count(F.col("p")[i].bitwiseXOR(F.col("q")[i])) for i in range(-(-MINHASHES // 64))), F.lit(0))
-    plausible = size_fits & (alike <= MINHASHES - LEAST_ALIKE)
-
-    to_head = keys.join(heads, "key").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
-    to_head = (
-        to_head.join(about.toDF("a", "n", "p"), "a").join(about.toDF("b", "m", "q"), "b").where(plausible).select("a", "b")
+    first_by = [F.min_by("id", F.xxhash64(F.lit(i), "id")) for i in range(HEADS)]
+    heads = keys.groupBy("key").agg(F.count("*").alias("_n"), F.array(*first_by).alias("heads")).where("_n > 1")
+    to_head = settled(
+        keys.join(heads, "key").select(F.col("id").alias("a"), F.explode(F.array_distinct("heads")).alias("b")).where("a <> b").distinct()
+    )
+    met = to_head.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = settled(maybe_among(texts, "id", met).mapInArrow(_sets, "id long, shingles array<long>"))
+
+    about = distinct.select("doc_id", "n_shingles", "halvings", "sketch")
+    likely = (
+        to_head.join(about.toDF("a", "n", "l", "s"), "a").join(about.toDF("b", "n2", "l2", "s2"), "b")
+        .where(_plausible("n", "l", "s", "n2", "l2", "s2")).select("a", "b")
     )
-    links = settled(copies.union(_confirmed(to_head, texts)))
+    links = settled(copies.union(_confirmed(likely, sets)))
 
-    known = components(links)
     placed = (
-        keys.join(known.withColumnRenamed("node", "id"), "id", "left")
+        keys.join(components(links).withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     mixed = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where("_lo < _hi").select("key")
-    open_keys = settled(
-        placed.join(mixed, "key").join(about.toDF("id", "n", "p"), "id").select("key", "id", "component", "n", "p")
-    )
-    others = open_keys.toDF("key", "id2", "component2", "m", "q")
-    left = (
-        open_keys.join(others, (open_keys.key == others.key) & (F.col("component") < F.col("component2")) & plausible)
-        .select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+    apart = settled(
+        placed.join(mixed, "key").select("id", "component").distinct()
+        .join(distinct.select(F.col("doc_id").alias("id"), "n_shingles", "halvings", "sketch", "first", "second"), "id")
     )
-    return links.union(_confirmed(left, texts))
+    # A pair can share many table keys; it is taken at its smallest common half key.
+    one = apart.toDF("a", "component1", "n", "l", "s", "first1", "second1").withColumn("half", F.explode("first1"))
+    other = apart.toDF("b", "component2", "n2", "l2", "s2", "first2", "second2").withColumn("half2", F.explode("first2"))
+    met_once = (F.array_min(F.array_intersect("first1", "first2")) == F.col("half")) & F.arrays_overlap("second1", "second2")
+    apart_still = F.col("component1") < F.col("component2")
+    left = one.join(other, (F.col("half") == F.col("half2")) & apart_still & _plausible("n", "l", "s", "n2", "l2", "s2") & met_once)
+    return links.union(_confirmed(left.select("a", "b"), sets))
 
 
 def near_duplicate_components(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
