@@ -22,11 +22,17 @@ def decode_json(value: Column | str, schema: T.StructType, corrupt_column: str |
     value gives a struct of nulls. Nothing is dropped. With `corrupt_column`,
     the struct also carries that text field, holding the raw value of every
     message that did not parse cleanly."""
-    col = F.col(value) if isinstance(value, str) else value
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    # As the only element of an array, the value must be one whole JSON value:
+    # text after an object, or a second object, would otherwise go unnoticed.
+    strict = {"allowSingleQuotes": "false"}
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), strict)
     if corrupt_column is None:
-        return F.from_json(col.cast("string"), schema)
+        return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
     extended = T.StructType([*schema.fields, T.StructField(corrupt_column, T.StringType(), True)])
-    return F.from_json(col.cast("string"), extended, {"columnNameOfCorruptRecord": corrupt_column})
+    parsed = F.from_json(text, extended, {**strict, "columnNameOfCorruptRecord": corrupt_column})
+    broken = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], text.alias(corrupt_column))
+    return F.when(F.coalesce(F.size(elements), F.lit(0)) == 1, parsed).otherwise(broken)
 
 
 def sanitize_nan_tokens(text: Column) -> Column:
@@ -46,9 +52,12 @@ def field_type(parsed: Column | str, field: str) -> Column:
 
 def parse_for_check(value: Column | str) -> Column:
     """The value parsed strictly into a variant (bare NaN values read as
-    null); null when it is not valid JSON. Compute it once per message."""
+    null); null when it is not exactly one valid JSON value. Compute it once
+    per message."""
     raw = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(sanitize_nan_tokens(raw.cast("string")))
+    elements = F.try_parse_json(F.concat(F.lit("["), sanitize_nan_tokens(raw.cast("string")), F.lit("]")))
+    alone = F.variant_get(elements, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(elements, "$[0]", "variant"))
 
 
 def object_schema(parsed: Column | str) -> Column:

@@ -32,6 +32,8 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 DEFAULT_RANK = 20
 DEFAULT_ITERATIONS = 10
 DEFAULT_REG = 0.05
+# More suit a larger cluster; changing it changes the start values.
+DEFAULT_BLOCKS = 10
 DEFAULT_SEED = 42
 
 
@@ -197,15 +199,16 @@ def fit_factor_model(
     user_col: str = "user_id",
     item_col: str = "movie_id",
     rating_col: str = "rating",
-    num_blocks: int | None = None,
+    num_blocks: int = DEFAULT_BLOCKS,
 ) -> FactorModel:
     """Fit explicit-feedback ALS on the valid rows of `ratings` (ids and
     rating present, rating 1-5). Repeated (user, film) rows each contribute.
 
     The solver shuffles the factor blocks once per iteration; `num_blocks`
-    sets the user and item block counts (default: the cluster's default
-    parallelism, one block per core), and the session's checkpoint folder
-    cuts the iteration lineage."""
+    sets the user and item block counts. The start values are drawn per block,
+    so the count is a parameter of the model and not taken from the cluster:
+    the same data and seed give the same factors anywhere. The session's
+    checkpoint folder cuts the iteration lineage."""
     from reelspark.session import shared_root
 
     shared_root(ratings.sparkSession)
@@ -213,7 +216,6 @@ def fit_factor_model(
         {user_col: "user_id", item_col: "movie_id", rating_col: "rating"}
     )).select("user_id", "movie_id", "rating")
     check_int_ids(train)
-    blocks = num_blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -224,8 +226,8 @@ def fit_factor_model(
         ratingCol="rating",
         coldStartStrategy="drop",
         seed=seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=num_blocks,
+        numItemBlocks=num_blocks,
     )
     model = als.fit(
         train.select(

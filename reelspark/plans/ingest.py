@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,7 +248,8 @@ def stream_fan_out(spark: SparkSession, root: str, trigger: dict = AVAILABLE_NOW
     decoded = decode_topic(records, USERS_TOPIC)
     sink = sk.IndexSink(format="parquet", path=os.path.join(base, "sink"))
     index_query, console_query = sk.fan_out(decoded, sink, os.path.join(base, "checkpoint"), trigger)
-    sk.await_all([index_query, console_query])
+    sk.await_all([index_query])
+    sk.await_inspection(console_query)
     return spark.read.schema(decoded.schema).parquet(sink.path)
 
 
@@ -272,10 +274,13 @@ def stream_ingest_all(
     each; the start position and the trigger are parameters. Returns
     (topic, rows) appended per sink."""
     base = output or output_dir(spark, "ingest")
-    records = _source(root, list(ALL_TOPICS), starting_offsets).read_stream(spark)
     sinks = {
         topic: sk.IndexSink(format="parquet", path=os.path.join(base, "sinks", topic)) for topic in ALL_TOPICS
     }
+
+    def records(topic: str) -> DataFrame:
+        return _source(root, [topic], starting_offsets).read_stream(spark)
+
     sk.ingest_all(records, sinks, os.path.join(base, "checkpoints"), trigger)
     counts = None
     for topic, sink in sinks.items():
@@ -349,7 +354,9 @@ def quarantine_bad_messages(
             g = spark.read.parquet(sinks.good_path(topic)).select(
                 F.lit(topic).alias("topic"), "part_no", "msg_offset", F.lit(None).cast("string").alias("reason")
             )
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # a topic may have no good record
+                raise
             continue
         good = g if good is None else good.unionByName(g)
     bad = spark.read.parquet(sinks.quarantine_path).select("topic", "part_no", "msg_offset", "reason")

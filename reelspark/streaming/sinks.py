@@ -9,10 +9,12 @@ so a replayed batch is written at most once."""
 
 from __future__ import annotations
 
+import logging
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -107,6 +109,17 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
                 pending.remove(q)
 
 
+def await_inspection(query: StreamingQuery) -> bool:
+    """Wait for a query that nothing depends on; whether it ended well. Its
+    failure is logged and stops nothing else."""
+    try:
+        query.awaitTermination()
+        return True
+    except StreamingQueryException as error:
+        logging.getLogger(__name__).warning("inspection query %s failed: %s", query.id, error)
+        return False
+
+
 def stream_to_index(
     records: DataFrame,
     topic: str,
@@ -141,17 +154,18 @@ def fan_out(
 
 
 def ingest_all(
-    records: DataFrame,
+    records: Callable[[str], DataFrame],
     sinks: dict[str, IndexSink],
     checkpoint_root: str,
     trigger: dict | None = None,
     wait: bool = True,
 ) -> list[StreamingQuery]:
     """The ingest job: one decoding query per topic in `sinks`, each with its
-    own checkpoint folder and append-only sink, all running at once. With
+    own checkpoint folder and append-only sink, all running at once. `records`
+    gives the stream of one topic, so that no query reads another's. With
     `wait`, blocks until all stop and raises the first failure."""
     queries = [
-        stream_to_index(records, topic, sink, os.path.join(checkpoint_root, topic), trigger)
+        stream_to_index(records(topic), topic, sink, os.path.join(checkpoint_root, topic), trigger)
         for topic, sink in sinks.items()
     ]
     if wait:

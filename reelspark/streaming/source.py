@@ -18,11 +18,10 @@ from reelspark.functions.json import decode_json, field_type, parse_for_check
 from reelspark.schemas import (
     COMBINED_TOPIC,
     MOVIES_TOPIC,
-    RATINGS_TOPIC,
     TOPIC_MESSAGES,
     TOPIC_SCHEMAS,
-    USERS_TOPIC,
 )
+from reelspark.tables import table_path
 
 COORDINATES = ["topic", "part_no", "msg_offset", "msg_ts"]
 
@@ -113,7 +112,8 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 def table_folder_source(root: str, topics: list[str] | None = None, **kwargs) -> TopicSource:
     """A source over the `topic_messages` table of a table folder."""
-    return TopicSource(format="parquet", path=root, glob="topic_messages.parquet", topics=topics or [], **kwargs)
+    # As a pattern, the path fits a table of one file and one of a folder of part files.
+    return TopicSource(format="parquet", path=table_path(root, "topic_messages")[:-1] + "[t]", topics=topics or [], **kwargs)
 
 
 def raw_records(records: DataFrame, topic: str) -> DataFrame:
@@ -158,5 +158,3 @@ def decode_topic(records: DataFrame, topic: str, keep: list[str] | None = None)
         columns.append(c.alias(f.name))
     return decoded.select(*keep, *columns)
 
-
-DECODED_TOPICS = [USERS_TOPIC, MOVIES_TOPIC, RATINGS_TOPIC, COMBINED_TOPIC]

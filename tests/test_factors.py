@@ -51,7 +51,7 @@ def test_fit_beats_the_mean_on_planted_ratings(spark, sf001):
     split = random_split(ratings, seed=1)
     train = split.where("side = 'train'")
     test = split.where("side = 'test'")
-    model = fit_factor_model(train, seed=3)
+    model = fit_factor_model(train, seed=3, num_blocks=4)
     err = rmse(model.predict(test)).first().rmse
     mean = train.agg(F.avg("rating")).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
@@ -105,3 +105,27 @@ def test_fitted_model_is_also_saved_for_mllib(spark, sf0001):
     native = ALSModel.load(os.path.join(data, "als"))
     assert native.rank == 4
     assert native.userFactors.count() == model.user_factors.count()
+
+
+def test_factors_do_not_depend_on_the_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from reelspark.operators.factors import fit_factor_model
+
+    rows = spark.range(900).select(
+        (F.col("id") % 30).alias("user_id"), (F.col("id") * 7 % 41).alias("movie_id"), (F.col("id") % 5 + 1).cast("int").alias("rating")
+    )
+    rows = rows.union(rows.limit(50))  # some pairs come twice
+
+    def vectors(df):
+        return {r.id: list(r.features) for r in fit_factor_model(df, rank=4, max_iter=3).user_factors.collect()}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        one = vectors(rows.repartition(2))
+        spark.conf.set("spark.sql.shuffle.partitions", "9")
+        other = vectors(rows.repartition(7, "movie_id"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one.keys() == other.keys()
+    assert all(abs(a - b) < 1e-3 for i in one for a, b in zip(one[i], other[i], strict=True))

@@ -119,3 +119,22 @@ def test_decoding_matches_python(spark, odd):
             for r in spark_rows
         }
         assert got == expected
+
+
+def test_only_one_whole_json_object_counts(spark):
+    from pyspark.sql import functions as F
+
+    from reelspark.functions.json import decode_json, object_schema, parse_for_check
+    from reelspark.schemas import RATING_RECORD
+
+    good = '{"user_id": 1, "movie_id": 2, "rating": NaN, "unix_timestamp": 3}'
+    bad = [good + " xyz", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", good[:-1], "", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate([good, " " + good + "\n", *bad])], "i int, value string")
+    out = rows.select(
+        "i", decode_json("value", RATING_RECORD).alias("r"), object_schema(parse_for_check("value")).startswith("OBJECT<").alias("ok"),
+        decode_json("value", RATING_RECORD, "raw").alias("kept"),
+    ).select("i", "r.*", F.coalesce("ok", F.lit(False)).alias("ok"), F.col("kept.raw").alias("raw")).orderBy("i").collect()
+    for row in out[:2]:
+        assert (row.user_id, row.movie_id, row.rating, row.unix_timestamp, row.ok) == (1, 2, None, 3, True)
+    for row, value in zip(out[2:], bad, strict=True):
+        assert (row.user_id, row.movie_id, row.rating, row.unix_timestamp, row.ok, row.raw) == (None, None, None, None, False, value), value
