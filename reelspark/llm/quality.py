@@ -74,10 +74,14 @@ class NeighbourVote:
     @classmethod
     def fitted(cls, counts: np.ndarray, good: np.ndarray) -> NeighbourVote:
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-        weighted = _unit(counts * weights)
-        _, vectors = np.linalg.eigh(weighted.T.astype(np.float64) @ weighted)  # the right singular vectors
+        products = np.zeros((PATTERNS, PATTERNS))
+        for i in range(0, len(counts), BLOCK):  # in blocks, so that the driver holds the counts once only
+            part = _unit(counts[i : i + BLOCK] * weights)
+            products += part.T @ part
+        _, vectors = np.linalg.eigh(products)  # the right singular vectors
         axes = vectors[:, ::-1][:, :LATENT].astype(np.float32)
-        return cls(weights, axes, _unit(weighted @ axes), good.astype(np.float32))
+        parts = [_unit(_unit(counts[i : i + BLOCK] * weights) @ axes) for i in range(0, len(counts), BLOCK)]
+        return cls(weights, axes, np.concatenate(parts) if parts else np.zeros((0, LATENT), np.float32), good.astype(np.float32))
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """The weighted share of good votes, 0 to 1; without any likeness, the share of
@@ -109,11 +113,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
     def count(batches):
         known = WordPatterns()
         for batch in batches:
-            counts = [counts_of(t, known).tobytes() for t in batch.column(1).to_pylist()]
+            counts = [counts_of(t, known).astype(np.float16).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], names=["good", "counts"])
 
     rows = sample.select("good", "text").mapInArrow(count, "good int, counts binary").limit(most).collect()
-    counts = np.frombuffer(b"".join(r.counts for r in rows), np.float32).reshape(len(rows), PATTERNS)
+    counts = np.zeros((len(rows), PATTERNS), np.float16)
+    for i, row in enumerate(rows):
+        counts[i] = np.frombuffer(row.counts, np.float16)
     return NeighbourVote.fitted(counts, np.array([r.good for r in rows], np.float32))
 
 
