@@ -4,13 +4,12 @@ Candidates come from tensored banding. Two small collections of half keys, each
 made of a few minhashes, stand for many table keys: every pair of a half key from the
 first with one from the second is one. 2 x 16 half keys of 3 minhashes (96 in all)
 give 256 tables of 6, which would take 1,536 minhashes one by one. Two documents meet
-in a table when they share a half key on both sides, so half keys that only one
-document has are dropped before any pair is formed.
+in a table when they share a half key on both sides.
 
-Candidates are confirmed on their full shingle sets. The documents of a table are first
-compared with a few heads among them, which joins large groups of copies without
-comparing all their pairs. Only documents that this leaves in different components are
-compared with each other.
+Candidates are confirmed on their full shingle sets. The documents of a half key are first
+compared with a few heads among them, which joins large groups of copies without comparing
+all their pairs. Only half keys that this leaves in several components are paired to table
+keys, and only documents of different components are compared there.
 """
 
 from __future__ import annotations
@@ -37,8 +36,8 @@ MINHASHES = 2 * HALF_KEYS * HALF_ROWS
 SKETCH_BITS, SKETCHED = 1024, 256
 _LONGS = SKETCH_BITS // 64
 
-# Documents of each table that all others there are compared with first.
-HEADS = 6
+# Documents of each half key that all others there are compared with first.
+HEADS = 3
 
 _FACTORS = scrambled(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 2048
@@ -120,19 +119,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def table_keys(signatures: DataFrame) -> DataFrame:
-    """(`key`, `id`): the pairs of half keys of each document, where other documents
-    have both halves too."""
-    halves = signatures.select(F.col("doc_id").alias("id"), F.lit(0).alias("side"), F.explode("first").alias("half")).union(
-        signatures.select("doc_id", F.lit(1), F.explode("second"))
-    )
-    shared = halves.groupBy("half").agg(F.min("id").alias("_lo"), F.max("id").alias("_hi")).where("_lo < _hi").select("half")
-    sides = halves.join(shared, "half").groupBy("id").agg(
-        F.collect_set(F.when(F.col("side") == 0, F.col("half"))).alias("x"),  # HALF_KEYS at most
-        F.collect_set(F.when(F.col("side") == 1, F.col("half"))).alias("y"),
-    )
-    return sides.select("id", "y", F.explode("x").alias("x")).select("id", "x", F.explode("y").alias("y")).select(
-        F.xxhash64("x", "y").alias("key"), "id"
+def _across(placed: DataFrame, by: str) -> DataFrame:
+    """Rows of `placed` (`id`, `component`, `by`) whose `by` occurs in several components."""
+    several = placed.groupBy(by).agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where("_lo < _hi")
+    return placed.join(several.select(by), by)
+
+
+def table_keys(placed: DataFrame) -> DataFrame:
+    """(`id`, `component`, `half`, `key`): table keys that documents of several components
+    share, each with its half key of the first collection.
+
+    `placed` has `id`, `component`, and the collections `first` and `second`. Half keys
+    that stay within one component are dropped before pairs of them are formed."""
+    firsts = _across(placed.select("id", "component", F.explode("first").alias("half")), "half")
+    seconds = _across(placed.select("id", "component", F.explode("second").alias("half2")), "half2").select("id", "half2")
+    return _across(firsts.join(seconds, "id").select("id", "component", "half", F.xxhash64("half", "half2").alias("key")), "key")
+
+
+def _head_pairs(documents: DataFrame) -> DataFrame:
+    """(`a`, `b`): each document with the heads of every half key of the first collection
+    that it shares. A half key's heads are the first of its documents in HEADS random orders."""
+    halves = documents.select("id", F.explode("first").alias("half"))
+    first_by = [F.min_by("id", F.xxhash64(F.lit(i), "id")) for i in range(HEADS)]
+    heads = halves.groupBy("half").agg(F.count("*").alias("_n"), F.array(*first_by).alias("heads")).where("_n > 1")
+    return (
+        halves.join(heads, "half").select(F.col("id").alias("a"), F.explode(F.array_distinct("heads")).alias("b"))
+        .where("a <> b").distinct()
     )
 
 
@@ -141,37 +153,30 @@ def near_duplicate_links(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     filled = signatures.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_sum", "set_mix"]
     firsts = filled.groupBy(*same).agg(F.min("doc_id").alias("one"))
-    copies = filled.join(firsts, same).where("doc_id <> one").select(F.col("doc_id").alias("a"), F.col("one").alias("b"))
-    distinct = filled.join(firsts.select(F.col("one").alias("doc_id")), "doc_id", "left_semi")
-
-    keys = settled(table_keys(distinct))
-    first_by = [F.min_by("id", F.xxhash64(F.lit(i), "id")) for i in range(HEADS)]
-    heads = keys.groupBy("key").agg(F.count("*").alias("_n"), F.array(*first_by).alias("heads")).where("_n > 1")
-    to_head = settled(
-        keys.join(heads, "key").select(F.col("id").alias("a"), F.explode(F.array_distinct("heads")).alias("b")).where("a <> b").distinct()
+    links = settled(filled.join(firsts, same).where("doc_id <> one").select(F.col("doc_id").alias("a"), F.col("one").alias("b")))
+    distinct = settled(
+        filled.join(firsts.select(F.col("one").alias("doc_id")), "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
     )
+    about = distinct.select("id", "n_shingles", "halvings", "sketch")
+
+    # Whatever is compared below shares a half key of the first collection, and so has a head.
+    to_head = settled(_head_pairs(distinct))
     met = to_head.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = settled(maybe_among(texts, "id", met).mapInArrow(_sets, "id long, shingles array<long>"))
-
-    about = distinct.select("doc_id", "n_shingles", "halvings", "sketch")
     likely = (
         to_head.join(about.toDF("a", "n", "l", "s"), "a").join(about.toDF("b", "n2", "l2", "s2"), "b")
         .where(_plausible("n", "l", "s", "n2", "l2", "s2")).select("a", "b")
     )
-    links = settled(copies.union(_confirmed(likely, sets)))
+    links = links.union(settled(_confirmed(likely, sets)))
 
-    placed = (
-        keys.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where("_lo < _hi").select("key")
-    apart = settled(
-        placed.join(mixed, "key").select("id", "component").distinct()
-        .join(distinct.select(F.col("doc_id").alias("id"), "n_shingles", "halvings", "sketch", "first", "second"), "id")
-    )
+    found = components(links).withColumnRenamed("node", "id")
+    placed = distinct.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = settled(table_keys(placed).select("id", "component", "half").distinct().join(distinct, "id"))
     # A pair can share many table keys; it is taken at its smallest common half key.
-    one = apart.toDF("a", "component1", "n", "l", "s", "first1", "second1").withColumn("half", F.explode("first1"))
-    other = apart.toDF("b", "component2", "n2", "l2", "s2", "first2", "second2").withColumn("half2", F.explode("first2"))
+    columns = ["half", "component", "n_shingles", "halvings", "sketch", "first", "second"]
+    one = apart.select("id", *columns).toDF("a", "half", "component1", "n", "l", "s", "first1", "second1")
+    other = apart.select("id", *columns).toDF("b", "half2", "component2", "n2", "l2", "s2", "first2", "second2")
     met_once = (F.array_min(F.array_intersect("first1", "first2")) == F.col("half")) & F.arrays_overlap("second1", "second2")
     apart_still = F.col("component1") < F.col("component2")
     left = one.join(other, (F.col("half") == F.col("half2")) & apart_still & _plausible("n", "l", "s", "n2", "l2", "s2") & met_once)
