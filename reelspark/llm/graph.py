@@ -15,22 +15,24 @@ def components(edges: DataFrame) -> DataFrame:
     Every round links each node and its larger neighbours to the smallest neighbour,
     then each node's smaller neighbours likewise, which keeps all components whole
     and ends in stars after a few rounds, however long the chains. Each step needs
-    minima by node only, so that a node with very many neighbours is no burden; its
-    edges are split among tasks by adaptive skew handling."""
+    minima by node only. They are stored before edges are joined with them: both sides
+    of the join are then plain shuffles, which adaptive skew handling can split, so that
+    a node with very many neighbours is no burden. Merge joins keep the many small
+    tables of the last rounds off the driver, which would build a broadcast of each."""
     links = settled(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     seen = None
     while True:
         both = links.union(links.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = settled(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
         # u > v and m <= u: the larger neighbours of u, the sources here, go to m.
-        large = (
-            links.select(F.col("v").alias("u"), F.col("u").alias("far")).join(least, "u")
-            .select(F.col("far").alias("u"), F.col("m").alias("v"))
-        ).distinct()
+        large = settled(
+            links.select(F.col("v").alias("u"), F.col("u").alias("far")).join(least.hint("merge"), "u")
+            .select(F.col("far").alias("u"), F.col("m").alias("v")).distinct()
+        )
         # Now the smaller neighbours of each node, and the node itself, go to the smallest of them.
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        lowest = settled(large.groupBy("u").agg(F.min("v").alias("m")))
         small = (
-            large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            large.join(lowest.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(lowest.select("u", F.col("m").alias("v")))
         )
         links = settled(small.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
