@@ -152,7 +152,8 @@ def near_duplicate_links(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     """Edges (`a`, `b`) that join all similar documents; `texts` has (`id`, `text`) as bytes."""
     filled = signatures.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_sum", "set_mix"]
-    firsts = filled.groupBy(*same).agg(F.min("doc_id").alias("one"))
+    # Stored, so that adaptive skew handling can split a large group of copies in the join.
+    firsts = settled(filled.groupBy(*same).agg(F.min("doc_id").alias("one")))
     links = settled(filled.join(firsts, same).where("doc_id <> one").select(F.col("doc_id").alias("a"), F.col("one").alias("b")))
     distinct = settled(
         filled.join(firsts.select(F.col("one").alias("doc_id")), "doc_id", "left_semi")
