@@ -1,10 +1,10 @@
 """Document quality by the votes of labelled neighbours.
 
-A text is described by how its words are written: the pattern of capitals, small
-letters, digits and marks of each word and of each pair of neighbours, and words that
-repeat the one before. Latent-semantic analysis of labelled documents turns these counts
-into a short vector. Every document is compared with all labelled vectors, block by
-block, and the nearest vote with their cosines as weights.
+A text is described by its words, and besides by how they are written: the pattern of
+capitals, small letters, digits and marks of each word and of each pair of neighbours,
+and words that repeat the one before. Latent-semantic analysis of labelled documents
+turns these counts into a short vector. Every document is compared with all labelled
+vectors, block by block, and the nearest vote with their cosines as weights.
 """
 
 from __future__ import annotations
@@ -21,18 +21,23 @@ from pyspark.sql import functions as F
 from reelspark.llm.frames import bound_batches, maybe_among, read, with_columns
 from reelspark.llm.words import REMEMBERED_WORDS
 
-PATTERNS = 1024  # patterns and pairs of them are hashed to so many counts
-LATENT = 32
+WORDS = 4096  # words are hashed to so many counts
+PATTERNS = 1024  # patterns and pairs of them, to so many more
+PATTERN_WEIGHT = 0.5  # length of the patterns' part of a vector, where the words' part has 1
+LATENT = 64
+SPARE, TURNS = 16, 6  # further axes while they are searched for, and rounds of the search
 NEIGHBOURS = 25
 MOST_LABELLED = 8192  # labelled documents learned from; more add nothing to the votes
 BLOCK = 256
 
 _SMALL, _CAPITAL, _DIGIT = re.compile(r"[^\W\d_A-ZÀ-ÖØ-Þ]+"), re.compile(r"[A-ZÀ-ÖØ-Þ]+"), re.compile(r"[0-9]+")
 _REPEAT = re.compile(r"(.)\1+")
+_OUTER = re.compile(r"^[\W_]+|[\W_]+$")
 
 
 class WordPatterns(dict):
-    """Word to a hash of itself (high bits) and of its pattern (low 32 bits)."""
+    """Word to a hash of itself without case and outer marks (high bits) and of its
+    pattern (low 32 bits)."""
 
     def __missing__(self, raw: bytes) -> int:
         if len(self) >= REMEMBERED_WORDS:
@@ -40,31 +45,53 @@ class WordPatterns(dict):
         word = raw.decode(errors="replace")
         pattern = _DIGIT.sub("9", _SMALL.sub("a", _CAPITAL.sub(lambda m: "A" if len(m[0]) == 1 else "AA", word)))
         pattern = pattern if "AA" in pattern else _REPEAT.sub(r"\1", pattern)
-        self[raw] = value = xxhash.xxh32_intdigest(raw) << 32 | xxhash.xxh32_intdigest(pattern[:16])
+        bare = _OUTER.sub("", word).lower() or word
+        self[raw] = value = xxhash.xxh32_intdigest(bare) << 32 | xxhash.xxh32_intdigest(pattern[:16])
         return value
 
 
 def counts_of(text: bytes | None, known: WordPatterns) -> np.ndarray:
-    """How often each hashed pattern and pair of patterns comes, damped by a root."""
+    """How often each hashed word, then each hashed pattern and pair of patterns comes,
+    damped by a root."""
     raw = (text or b"").split()
     values = np.fromiter(map(known.__getitem__, raw), np.uint64, len(raw))
     if not len(values):
-        return np.zeros(PATTERNS, np.float32)
+        return np.zeros(WORDS + PATTERNS, np.float32)
     pattern = values & np.uint64(0xFFFFFFFF)
     pattern[1:][values[1:] == values[:-1]] = 7  # the same word again
     pairs = pattern[1:] * np.uint64(0x9E3779B1) + pattern[:-1] * np.uint64(0x85EBCA77)
-    places = np.concatenate([pattern, (pairs >> np.uint64(7)) + np.uint64(1)]) % np.uint64(PATTERNS)
-    return np.sqrt(np.bincount(places.astype(np.int64), minlength=PATTERNS) / len(values)).astype(np.float32)
+    patterns = np.concatenate([pattern, (pairs >> np.uint64(7)) + np.uint64(1)]) % np.uint64(PATTERNS)
+    places = np.concatenate([(values >> np.uint64(32)) % np.uint64(WORDS), patterns + np.uint64(WORDS)])
+    return np.sqrt(np.bincount(places.astype(np.int64), minlength=WORDS + PATTERNS) / len(values)).astype(np.float32)
+
+
+def packed(counts: np.ndarray) -> bytes:
+    """The places that aren't 0, then their counts in half precision."""
+    places = np.flatnonzero(counts)
+    return places.astype(np.uint16).tobytes() + counts[places].astype(np.float16).tobytes()
+
+
+def unpacked(rows: list[bytes]) -> np.ndarray:
+    counts = np.zeros((len(rows), WORDS + PATTERNS), np.float32)
+    for own, row in zip(counts, rows):
+        half = len(row) // 2
+        own[np.frombuffer(row[:half], np.uint16)] = np.frombuffer(row[half:], np.float16)
+    return counts
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    rows = counts * weights
+    return np.concatenate([_unit(rows[:, :WORDS]), PATTERN_WEIGHT * _unit(rows[:, WORDS:])], axis=1)
+
+
 @dataclass(frozen=True)
 class NeighbourVote:
     """Labelled vectors and the way to them. At most MOST_LABELLED vectors of LATENT
-    numbers: about 1 MB, however large the corpus."""
+    numbers: about 2 MB, however large the corpus."""
 
     weights: np.ndarray
     axes: np.ndarray
@@ -72,15 +99,24 @@ class NeighbourVote:
     good: np.ndarray
 
     @classmethod
-    def fitted(cls, counts: np.ndarray, good: np.ndarray) -> NeighbourVote:
-        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-        products = np.zeros((PATTERNS, PATTERNS))
-        for i in range(0, len(counts), BLOCK):  # in blocks, so that the driver holds the counts once only
-            part = _unit(counts[i : i + BLOCK] * weights)
-            products += part.T @ part
-        _, vectors = np.linalg.eigh(products)  # the right singular vectors
-        axes = vectors[:, ::-1][:, :LATENT].astype(np.float32)
-        parts = [_unit(_unit(counts[i : i + BLOCK] * weights) @ axes) for i in range(0, len(counts), BLOCK)]
+    def fitted(cls, rows: list[bytes], good: np.ndarray) -> NeighbourVote:
+        """From `packed` counts, which are unpacked in blocks, so that the driver never
+        holds them all at full length."""
+        def blocks():
+            return (unpacked(rows[i : i + BLOCK]) for i in range(0, len(rows), BLOCK))
+
+        held = sum(((b > 0).sum(axis=0) for b in blocks()), np.zeros(WORDS + PATTERNS))
+        weights = np.log((1 + len(rows)) / (1 + held)).astype(np.float32) + np.float32(0.1)
+        axes = np.random.default_rng(0).standard_normal((WORDS + PATTERNS, LATENT + SPARE)).astype(np.float32)
+        for _ in range(TURNS if rows else 0):  # towards the first right singular vectors
+            products = np.zeros(axes.shape)
+            for block in blocks():
+                part = _weighted(block, weights)
+                products += part.T @ (part @ axes)
+            axes, sizes, _ = np.linalg.svd(products, full_matrices=False)
+            axes = (axes * (sizes > 1e-6 * sizes[0])).astype(np.float32)
+        axes = axes[:, :LATENT]
+        parts = [_unit(_weighted(block, weights) @ axes) for block in blocks()]
         return cls(weights, axes, np.concatenate(parts) if parts else np.zeros((0, LATENT), np.float32), good.astype(np.float32))
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
@@ -92,7 +128,7 @@ class NeighbourVote:
             return out
         near = min(NEIGHBOURS, len(self.good))
         for i in range(0, len(counts), BLOCK):
-            cosines = _unit(_unit(counts[i : i + BLOCK] * self.weights) @ self.axes) @ self.vectors.T
+            cosines = _unit(_weighted(counts[i : i + BLOCK], self.weights) @ self.axes) @ self.vectors.T
             nearest = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
             votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64)
             total = votes.sum(axis=1)
@@ -113,14 +149,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
     def count(batches):
         known = WordPatterns()
         for batch in batches:
-            counts = [counts_of(t, known).astype(np.float16).tobytes() for t in batch.column(1).to_pylist()]
+            counts = [packed(counts_of(t, known)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], names=["good", "counts"])
 
     rows = sample.select("good", "text").mapInArrow(count, "good int, counts binary").limit(most).collect()
-    counts = np.zeros((len(rows), PATTERNS), np.float16)
-    for i, row in enumerate(rows):
-        counts[i] = np.frombuffer(row.counts, np.float16)
-    return NeighbourVote.fitted(counts, np.array([r.good for r in rows], np.float32))
+    return NeighbourVote.fitted([bytes(r.counts) for r in rows], np.array([r.good for r in rows], np.float32))
 
 
 def scored_quality(docs: DataFrame, model: NeighbourVote, text: str = "text", column: str = "score") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 from pyspark.sql import functions as F
@@ -21,6 +22,23 @@ def test_held_out_labels(spark, sf001):
         assert len(ours) > 5 and sum(p == label for p in ours) / len(ours) > 0.95
 
 
+def test_texts_that_differ_in_their_words_only(spark):
+    rng = random.Random(4)
+    shared = ["the", "and", "with", "from", "this", "that", "some", "more"]
+    own = {  # made up for this test: words of equal length, written alike
+        1: ["river", "stone", "theory", "museum", "harvest", "village", "science", "winter"],
+        0: ["cheap", "pills", "casino", "clicks", "jackpot", "bargain", "winners", "crypto"],
+    }
+
+    def text(label):
+        return " ".join(rng.choice(own[label] if rng.random() < 0.4 else shared) for _ in range(60)).capitalize() + "."
+
+    docs = spark.createDataFrame([(i, text(i % 2), i % 2) for i in range(600)], "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs, docs.where("doc_id < 400").select("doc_id", "quality"))
+    out = quality.scored_quality(docs.where("doc_id >= 400"), model).collect()
+    assert sum((r.score >= 0.5) == r.quality for r in out) > 0.95 * len(out)
+
+
 def test_odd_rows(spark):
     texts = [None, "", " \n", "One two three.", "One two three.", "WORD!! " * 50_000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
