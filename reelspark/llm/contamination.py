@@ -2,7 +2,8 @@
 
 Both sides become templates: numbers, units of measure and names turn into typed
 placeholders, all other words lose case and outer punctuation. Windows of eight
-template words are joined by hash. Where a run of windows lines up with an item, the
+template words are joined by hash, and so are windows of the plain words, as a template
+of hardly more than placeholders says too little and names are told by their case. Where a run of windows lines up with an item, the
 values behind the placeholders must be consistent: an item's value stands for one
 value of the document throughout. A document holds an item when half of the item's
 windows or more are found that way.
@@ -15,14 +16,14 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.llm.frames import FILTER_BITS, bit_set, bound_batches, read, settled
 from reelspark.llm.words import REMEMBERED_WORDS, windows
 
 WINDOW_WORDS = 8
-MOST_PLACEHOLDERS = 4  # windows with more say too little
+MOST_PLACEHOLDERS = 4  # windows with more say too little as templates
 LEAST_COVERED = 0.5
 
 UNITS = frozenset(
@@ -37,7 +38,8 @@ _NUMBER = re.compile(r"[0-9][0-9.,:/]*")
 _IS_NUMBER, _IS_UNIT, _IS_TITLE, _ENDS_SENTENCE = 1, 2, 4, 8
 _KIND = np.uint64(15)
 
-WINDOWS = "id long, at int, hash long, slots array<long>"
+WINDOWS = "id long, at int, hash long, telling boolean, slots array<long>"
+FOUND = "id long, item_id long, place int, telling boolean, same boolean"
 
 
 class TemplateWords(dict):
@@ -59,8 +61,9 @@ class TemplateWords(dict):
 
 
 def template_windows(text: bytes | None, known: TemplateWords):
-    """Hashes of a text's template windows, whether each says enough, and the values
-    behind placeholders: one array per word, 0 where the word stands for itself."""
+    """Hashes of a text's windows as templates and as plain words, whether each says
+    enough as a template, and the values behind placeholders: one per word, 0 where the
+    word stands for itself. Without placeholders both hashes are equal."""
     raw = (text or b"").split()
     values = np.fromiter(map(known.__getitem__, raw), np.uint64, len(raw))
     values = values[values != 0]
@@ -70,16 +73,28 @@ def template_windows(text: bytes | None, known: TemplateWords):
     number, unit = (kind & np.uint64(_IS_NUMBER)) > 0, (kind & np.uint64(_IS_UNIT)) > 0
     name = ((kind & np.uint64(_IS_TITLE)) > 0) & ~starts & ~unit
     template = np.select([number, unit, name], [np.uint64(1), np.uint64(2), np.uint64(3)], bare)
-    hashes = windows(template, WINDOW_WORDS)
     held = number | unit | name
+    plain = windows(bare, WINDOW_WORDS)
+    hashes = windows(template, WINDOW_WORDS) if held.any() else plain
     filled = np.concatenate([[0], np.cumsum(held)])
     size = min(WINDOW_WORDS, len(values))
     enough = filled[size:] - filled[: len(filled) - size] <= MOST_PLACEHOLDERS if size else np.zeros(0, bool)
-    return hashes, enough, np.where(held, bare, np.uint64(0)).view(np.int64)
+    return hashes, plain, enough, np.where(held, bare, np.uint64(0)).view(np.int64)
+
+
+def _in(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in a bit set; all are without one."""
+    if bits is None:
+        return np.ones(len(hashes), bool)
+    place = hashes & np.uint64(FILTER_BITS - 1)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
 
 
 def _windows_of(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
-    """WINDOWS of (`id`, `text` as bytes), if given only those in the bit set `among`."""
+    """WINDOWS of (`id`, `text` as bytes), if given only those in the bit set `among`.
+
+    Each window comes as plain words, without slots, and if it has placeholders and says
+    enough (`telling`) also as a template."""
     sent = texts.sparkSession.sparkContext.broadcast(among)
 
     def cut(batches):
@@ -87,16 +102,16 @@ def _windows_of(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
         for batch in batches:
             rows = []
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, take, slots = template_windows(text, known)
-                if bits is not None:
-                    place = hashes & np.uint64(FILTER_BITS - 1)
-                    take = take & ((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0)
-                for at in np.flatnonzero(take):
+                hashes, plain, enough, slots = template_windows(text, known)
+                for at in np.flatnonzero(_in(bits, plain)):
+                    rows.append((i, int(at), int(plain[at].view(np.int64)), bool(enough[at]), slots[:0]))
+                for at in np.flatnonzero(enough & (hashes != plain) & _in(bits, hashes)):
                     own = slots[at : at + WINDOW_WORDS]
-                    rows.append((i, int(at), int(hashes[at].view(np.int64)), own[own != 0]))
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "at", "hash", "slots"])
+                    rows.append((i, int(at), int(hashes[at].view(np.int64)), True, own[own != 0]))
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.list_(pa.int64())
+            names = ["id", "at", "hash", "telling", "slots"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     return texts.mapInArrow(cut, WINDOWS)
 
@@ -109,6 +124,24 @@ def _bits_of(hashes: DataFrame) -> np.ndarray:
     return bits
 
 
+def matching(run: list[dict]) -> list[tuple[int, bool, bool]]:
+    """Of windows that line up with an item, those that match: place in the item, whether
+    it says enough as a template, and whether no value is changed."""
+    values = {pair for w in run for pair in zip(w["item_slots"], w["slots"])}
+    consistent = len(values) == len({old for old, _ in values})
+    unchanged = [w["item_slots"] == w["slots"] for w in run]
+    return [(w["item_at"], w["telling"], same) for w, same in zip(run, unchanged) if consistent or not w["slots"]]
+
+
+def _judged(batches):
+    for batch in batches:
+        ids, items, runs = (batch.column(i).to_pylist() for i in range(3))
+        columns = list(zip(*((i, item, *w) for i, item, run in zip(ids, items, runs) for w in matching(run)))) or [()] * 5
+        kinds = pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_()
+        names = ["id", "item_id", "place", "telling", "same"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+
 def _texts(df: DataFrame, key: str, text: str) -> DataFrame:
     return df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
 
@@ -120,24 +153,30 @@ def contaminated(
     """One row per document and benchmark item found in it: `doc_id`, `item_id`,
     `covered` (share of the item's windows, 0.5 to 1) and `verbatim` (no value changed).
 
+    The share is taken of all windows and of those that say enough as templates; the
+    larger counts, so that changed values in the others don't hide an item.
+
     An item of fewer than eight words is found in documents that consist of it alone.
     Null and empty texts and items match nothing, and neither do rows without an id.
     Rows that repeat an id count as one document. Extra columns are ignored."""
     bound_batches(docs.sparkSession)
-    items = settled(_windows_of(_texts(benchmark, item_key, item_text).where("id is not null")).toDF("item_id", "item_at", "hash", "item_slots"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
-    hits = _windows_of(_texts(docs, key, text).where("id is not null"), _bits_of(items)).join(items, "hash")
+    items = settled(
+        _windows_of(_texts(benchmark, item_key, item_text).where("id is not null"))
+        .toDF("item_id", "item_at", "hash", "telling", "item_slots")
+    )
+    telling_at = F.when(F.col("telling"), F.col("item_at"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"), F.countDistinct(telling_at).alias("n_telling"))
+    hits = _windows_of(_texts(docs, key, text).where("id is not null"), _bits_of(items)).drop("telling").join(items, "hash")
     runs = hits.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"),  # at most the item's words, as are the values
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new"))))).alias("values"),
+        F.collect_set(F.struct("item_at", "telling", "item_slots", "slots")).alias("windows")  # at most two per word of the item
     )
-    consistent: Column = F.size("values") == F.size(F.array_distinct("values.old"))
+    share = F.greatest(F.col("found") / F.col("n_windows"), F.try_divide("found_telling", "n_telling"))
     return (
-        runs.where(consistent)
-        .select("id", "item_id", F.explode("places").alias("place"), F.forall("values", lambda v: v.old == v.new).alias("same"))
-        .groupBy("id", "item_id").agg(F.countDistinct("place").alias("found"), F.min("same").alias("verbatim"))
+        runs.drop("shift").mapInArrow(_judged, FOUND)
+        .groupBy("id", "item_id", "place").agg(F.max("telling").alias("telling"), F.max("same").alias("same"))
+        .groupBy("id", "item_id").agg(F.count("*").alias("found"), F.count_if("telling").alias("found_telling"), F.min("same").alias("verbatim"))
         .join(sizes, "item_id")
-        .select(F.col("id").alias("doc_id"), "item_id", (F.col("found") / F.col("n_windows")).alias("covered"), "verbatim")
+        .select(F.col("id").alias("doc_id"), "item_id", share.alias("covered"), "verbatim")
         .where(F.col("covered") >= LEAST_COVERED)
     )
 

@@ -39,6 +39,15 @@ def test_inconsistent_values_do_not_match(spark):
     assert found(spark, [changed], [(1, item)]) == {}
 
 
+def test_items_of_hardly_more_than_placeholders(spark):
+    series = "3 9 27 81 243 729 2187 6561 19683 59049"
+    names = "meet Ada Bob Cleo Dan Eve Finn Gus Hal Ida Jon"
+    german = "Am Morgen bringt der Bauer seine Kartoffeln zum Markt und kauft Brot beim Bäcker im Dorf"
+    items = [(1, series), (2, names), (3, german)]
+    out = found(spark, ["so it goes on " + series + " and further", names, german.lower(), "x " + german.upper(), series.replace("3", "4")], items)
+    assert out == {(0, 1): (1.0, True), (1, 2): (1.0, True), (2, 3): (1.0, True), (3, 3): (1.0, True)}
+
+
 def test_sample_leaks(spark, sf001):
     squeeze = lambda t: re.sub(r"\s+", " ", t or "").lower()
     docs = {r.doc_id: squeeze(r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
