@@ -4,14 +4,15 @@ Both sides become templates: numbers, units of measure and names turn into typed
 placeholders, all other words lose case and outer punctuation. Windows of eight
 template words are joined by hash, and so are windows of the plain words, as a template
 of hardly more than placeholders says too little and names are told by their case. Where a run of windows lines up with an item, the
-values behind the placeholders must be consistent: an item's value stands for one
-value of the document throughout. A document holds an item when half of the item's
+values behind the placeholders must be consistent: windows that contradict the most
+frequent replacement of an item's value don't count, unless they change nothing. A document holds an item when half of the item's
 windows or more are found that way.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -127,10 +128,18 @@ def _bits_of(hashes: DataFrame) -> np.ndarray:
 def matching(run: list[dict]) -> list[tuple[int, bool, bool]]:
     """Of windows that line up with an item, those that match: place in the item, whether
     it says enough as a template, and whether no value is changed."""
-    values = {pair for w in run for pair in zip(w["item_slots"], w["slots"])}
-    consistent = len(values) == len({old for old, _ in values})
-    unchanged = [w["item_slots"] == w["slots"] for w in run]
-    return [(w["item_at"], w["telling"], same) for w, same in zip(run, unchanged) if consistent or not w["slots"]]
+    times = Counter(pair for w in run for pair in zip(w["item_slots"], w["slots"]))
+    usual: dict[int, tuple[int, int | None]] = {}  # None where two replacements are equally frequent
+    for (old, new), n in times.items():
+        most = usual.get(old, (0, None))[0]
+        if n >= most:
+            usual[old] = n, new if n > most else None
+    matched = []
+    for w in run:
+        same = w["item_slots"] == w["slots"]
+        if same or all(usual[old][1] == new for old, new in zip(w["item_slots"], w["slots"])):
+            matched.append((w["item_at"], w["telling"], same))
+    return matched
 
 
 def _judged(batches):

@@ -48,6 +48,12 @@ def test_items_of_hardly_more_than_placeholders(spark):
     assert out == {(0, 1): (1.0, True), (1, 2): (1.0, True), (2, 3): (1.0, True), (3, 3): (1.0, True)}
 
 
+def test_one_contradiction_does_not_hide_the_rest(spark):
+    item = "In town Ada has 5 apples and 5 pears and Ada wants to give Cleo all fruit that Ada can carry so Cleo thanks Ada for it"
+    other = item.replace("5", "7", 1).replace("5", "3").replace("Ada", "Bob").replace("Cleo", "Dan")
+    assert found(spark, [other], [(1, item)]) == {(0, 1): (0.75, False)}
+
+
 def test_sample_leaks(spark, sf001):
     squeeze = lambda t: re.sub(r"\s+", " ", t or "").lower()
     docs = {r.doc_id: squeeze(r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
