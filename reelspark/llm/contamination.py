@@ -6,7 +6,8 @@ template words are joined by hash, and so are windows of the plain words, as a t
 of hardly more than placeholders says too little and names are told by their case. Where a run of windows lines up with an item, the
 values behind the placeholders must be consistent: windows that contradict the most
 frequent replacement of an item's value don't count, unless they change nothing. A document holds an item when half of the item's
-windows or more are found that way.
+windows or more are found that way. Items of fewer than eight words are found by their
+plain words.
 """
 
 from __future__ import annotations
@@ -36,10 +37,13 @@ _OUTER = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMBER = re.compile(r"[0-9][0-9.,:/]*")
 
 # The low bits of a word's value say what it is; the rest is a hash of the bare word.
-_IS_NUMBER, _IS_UNIT, _IS_TITLE, _ENDS_SENTENCE = 1, 2, 4, 8
-_KIND = np.uint64(15)
+_IS_NUMBER, _IS_UNIT, _IS_TITLE, _ENDS_SENTENCE, _IS_SMALL, _HAS_MARK = 1, 2, 4, 8, 16, 32
+_KIND = np.uint64(63)
+_NAME = np.uint64(3)
+_LINE_END = b"\0"  # put behind the last word of a line, as a mark
+_RUNS_ON = np.uint64(0x5851F42D4C957F2D)  # changes hashes of short windows whose sentence runs on
 
-WINDOWS = "id long, at int, hash long, telling boolean, slots array<long>"
+WINDOWS = "id long, at int, hash long, size int, telling boolean, slots array<long>"
 FOUND = "id long, item_id long, place int, telling boolean, same boolean"
 
 
@@ -55,44 +59,94 @@ class TemplateWords(dict):
         if bare:
             kind = _IS_NUMBER * bool(_NUMBER.fullmatch(bare)) | _IS_UNIT * (bare.lower() in UNITS)
             kind |= _IS_TITLE * (len(bare) > 1 and bare[0].isupper() and bare[1:].islower())
-            kind |= _ENDS_SENTENCE * word.rstrip("\"')]»”").endswith((".", "!", "?", ":"))
-            value = (xxhash.xxh3_64_intdigest(bare.lower()) | 16) & ~15 | kind
+            kind |= _ENDS_SENTENCE * word.rstrip("\"')]»”\0").endswith((".", "!", "?", ":"))
+            kind |= _IS_SMALL * bare[0].islower() | _HAS_MARK * (not word.endswith(bare))
+            value = (xxhash.xxh3_64_intdigest(bare.lower()) | 64) & ~63 | kind
         self[raw] = value
         return value
 
 
-def template_windows(text: bytes | None, known: TemplateWords):
-    """Hashes of a text's windows as templates and as plain words, whether each says
-    enough as a template, and the values behind placeholders: one per word, 0 where the
-    word stands for itself. Without placeholders both hashes are equal."""
+def word_values(text: bytes | None, known: TemplateWords) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a text's words, and after which of them the sentence runs on: a word
+    in small letters follows with no mark or line end between."""
     raw = (text or b"").split()
     values = np.fromiter(map(known.__getitem__, raw), np.uint64, len(raw))
-    values = values[values != 0]
+    places = np.flatnonzero(values)
+    values = values[places]
+    runs_on = np.zeros(len(values), bool)
+    runs_on[:-1] = (np.diff(places) == 1) & (values[:-1] & np.uint64(_HAS_MARK) == 0) & (values[1:] & np.uint64(_IS_SMALL) > 0)
+    return values, runs_on
+
+
+def template_windows(values: np.ndarray):
+    """Of the windows of a text: hashes as templates and as plain words, and whether each
+    says enough as a template. Of its words: their templates, and the values behind
+    placeholders, 0 where the word stands for itself. Without placeholders both hashes
+    are equal."""
     kind, bare = values & _KIND, values & ~_KIND
     starts = np.ones(len(values), bool)
     starts[1:] = (kind[:-1] & np.uint64(_ENDS_SENTENCE)) > 0
     number, unit = (kind & np.uint64(_IS_NUMBER)) > 0, (kind & np.uint64(_IS_UNIT)) > 0
     name = ((kind & np.uint64(_IS_TITLE)) > 0) & ~starts & ~unit
-    template = np.select([number, unit, name], [np.uint64(1), np.uint64(2), np.uint64(3)], bare)
+    template = np.select([number, unit, name], [np.uint64(1), np.uint64(2), _NAME], bare)
     held = number | unit | name
     plain = windows(bare, WINDOW_WORDS)
     hashes = windows(template, WINDOW_WORDS) if held.any() else plain
     filled = np.concatenate([[0], np.cumsum(held)])
     size = min(WINDOW_WORDS, len(values))
-    enough = filled[size:] - filled[: len(filled) - size] <= MOST_PLACEHOLDERS if size else np.zeros(0, bool)
-    return hashes, plain, enough, np.where(held, bare, np.uint64(0)).view(np.int64)
+    # Whether the first word is a name depends on the word before the window.
+    enough = filled[size:] - filled[: len(filled) - size] - name[: len(plain)] <= MOST_PLACEHOLDERS if size else np.zeros(0, bool)
+    return hashes, plain, enough, template, np.where(held, bare, np.uint64(0))
 
 
-def _in(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes may be in a bit set; all are without one."""
-    if bits is None:
-        return np.ones(len(hashes), bool)
+def item_windows(text: bytes | None, known: TemplateWords) -> list[tuple]:
+    """(`at`, `hash`, `size`, `telling`, `slots`) of an item's windows.
+
+    A capitalised first word is read both as a name and as itself, since documents may
+    have the item after any word. A short item that ends without a mark may run on."""
+    values, _ = word_values(text, known)
+    hashes, plain, enough, template, slots = template_windows(values)
+    size = min(WINDOW_WORDS, len(values))
+    rows = [(at, h, size, enough[at], slots[:0]) for at, h in enumerate(plain)]
+    if 0 < len(values) < WINDOW_WORDS and not values[-1] & np.uint64(_HAS_MARK):
+        rows.append((0, plain[0] ^ _RUNS_ON, size, enough[0], slots[:0]))
+    for at in np.flatnonzero(enough):
+        readings = [(hashes[at], slots[at : at + size])]
+        if values[at] & np.uint64(_IS_TITLE) and not values[at] & np.uint64(_IS_UNIT):
+            words, own = template[at : at + size].copy(), slots[at : at + size].copy()
+            bare = values[at] & ~_KIND
+            words[0], own[0] = (bare, 0) if own[0] else (_NAME, bare)
+            readings.append((windows(words, size)[0], own))
+        rows += [(at, h, size, True, own[own != 0]) for h, own in readings if h != plain[at]]
+    return rows
+
+
+def document_windows(text: bytes | None, known: TemplateWords, bits: np.ndarray, lengths: list[int]) -> list[tuple]:
+    """As `item_windows`, of those in the bit set `bits`; also windows of the `lengths`
+    of short items, each once."""
+    values, runs_on = word_values(text.replace(b"\n", _LINE_END + b" ") if text and lengths else text, known)
+    hashes, plain, enough, _, slots = template_windows(values)
+    size = min(WINDOW_WORDS, len(values))
+    rows = [(at, plain[at], size, enough[at], slots[:0]) for at in np.flatnonzero(_in(bits, plain))]
+    for at in np.flatnonzero(enough & (hashes != plain) & _in(bits, hashes)):
+        own = slots[at : at + size]
+        rows.append((at, hashes[at], size, True, own[own != 0]))
+    for length in lengths:
+        if length < len(values):
+            short = windows(values & ~_KIND, length)
+            short = np.where(runs_on[length - 1 :], short ^ _RUNS_ON, short)
+            rows += [(0, h, length, True, slots[:0]) for h in np.unique(short[_in(bits, short)])]
+    return rows
+
+
+def _in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in a bit set."""
     place = hashes & np.uint64(FILTER_BITS - 1)
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _windows_of(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
-    """WINDOWS of (`id`, `text` as bytes), if given only those in the bit set `among`.
+def _windows_of(texts: DataFrame, among: np.ndarray | None = None, lengths: list[int] = ()) -> DataFrame:
+    """WINDOWS of (`id`, `text` as bytes): of items, or with a bit set `among` of documents.
 
     Each window comes as plain words, without slots, and if it has placeholders and says
     enough (`telling`) also as a template."""
@@ -103,15 +157,11 @@ def _windows_of(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
         for batch in batches:
             rows = []
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, plain, enough, slots = template_windows(text, known)
-                for at in np.flatnonzero(_in(bits, plain)):
-                    rows.append((i, int(at), int(plain[at].view(np.int64)), bool(enough[at]), slots[:0]))
-                for at in np.flatnonzero(enough & (hashes != plain) & _in(bits, hashes)):
-                    own = slots[at : at + WINDOW_WORDS]
-                    rows.append((i, int(at), int(hashes[at].view(np.int64)), True, own[own != 0]))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.list_(pa.int64())
-            names = ["id", "at", "hash", "telling", "slots"]
+                own = item_windows(text, known) if bits is None else document_windows(text, known, bits, lengths)
+                rows += [(i, int(at), int(h.view(np.int64)), size, bool(telling), slots.view(np.int64)) for at, h, size, telling, slots in own]
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int64())
+            names = ["id", "at", "hash", "size", "telling", "slots"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     return texts.mapInArrow(cut, WINDOWS)
@@ -165,17 +215,21 @@ def contaminated(
     The share is taken of all windows and of those that say enough as templates; the
     larger counts, so that changed values in the others don't hide an item.
 
-    An item of fewer than eight words is found in documents that consist of it alone.
+    An item of fewer than eight words is found where its words stand unchanged, and with
+    other values in documents that consist of it alone. If it ends with a mark, it isn't
+    found where the sentence runs on in small letters: that makes another question.
     Null and empty texts and items match nothing, and neither do rows without an id.
     Rows that repeat an id count as one document. Extra columns are ignored."""
     bound_batches(docs.sparkSession)
     items = settled(
         _windows_of(_texts(benchmark, item_key, item_text).where("id is not null"))
-        .toDF("item_id", "item_at", "hash", "telling", "item_slots")
+        .toDF("item_id", "item_at", "hash", "size", "telling", "item_slots")
     )
     telling_at = F.when(F.col("telling"), F.col("item_at"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"), F.countDistinct(telling_at).alias("n_telling"))
-    hits = _windows_of(_texts(docs, key, text).where("id is not null"), _bits_of(items)).drop("telling").join(items, "hash")
+    lengths = [r.size for r in items.where(F.col("size") < WINDOW_WORDS).select("size").distinct().collect()]
+    cut = _windows_of(_texts(docs, key, text).where("id is not null"), _bits_of(items), lengths)
+    hits = cut.drop("size", "telling").join(items, "hash")
     runs = hits.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct("item_at", "telling", "item_slots", "slots")).alias("windows")  # at most two per word of the item
     )

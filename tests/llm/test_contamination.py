@@ -54,6 +54,18 @@ def test_one_contradiction_does_not_hide_the_rest(spark):
     assert found(spark, [other], [(1, item)]) == {(0, 1): (0.75, False)}
 
 
+def test_short_items_within_documents(spark):
+    items = [(1, "What is the capital of France?"), (2, "How many kg does Ada carry home"), (3, "How many kg of rice does Ada carry")]
+    out = found(spark, [
+        "Here is one more for you all: What is the capital of France? It is Paris.",
+        "one more for you all\nwhat is the capital of france\nit is paris",
+        "What is the capital of France called by those who live there?",
+        "they ask how many kg does Ada carry home from there",
+        "so they ask How many pounds of rice does Bob carry",
+    ], items)
+    assert out == {(0, 1): (1.0, True), (1, 1): (1.0, True), (3, 2): (1.0, True), (4, 3): (1.0, False)}
+
+
 def test_sample_leaks(spark, sf001):
     squeeze = lambda t: re.sub(r"\s+", " ", t or "").lower()
     docs = {r.doc_id: squeeze(r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
