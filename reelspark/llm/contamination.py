@@ -6,7 +6,7 @@ template words are joined by hash, and so are windows of the plain words, as a t
 of hardly more than placeholders says too little and names are told by their case. Where a run of windows lines up with an item, the
 values behind the placeholders must be consistent: windows that contradict the most
 frequent replacement of an item's value don't count, unless they change nothing. A document holds an item when half of the item's
-windows or more are found that way. Items of fewer than eight words are found by their
+windows or more are found that way, or when it quotes fifty words of it or more. Items of fewer than eight words are found by their
 plain words.
 """
 
@@ -27,6 +27,7 @@ from reelspark.llm.words import REMEMBERED_WORDS, windows
 WINDOW_WORDS = 8
 MOST_PLACEHOLDERS = 4  # windows with more say too little as templates
 LEAST_COVERED = 0.5
+LEAST_QUOTED = 50  # words in a row, whatever share of the item they are
 
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds "
@@ -44,7 +45,7 @@ _LINE_END = b"\0"  # put behind the last word of a line, as a mark
 _RUNS_ON = np.uint64(0x5851F42D4C957F2D)  # changes hashes of short windows whose sentence runs on
 
 WINDOWS = "id long, at int, hash long, size int, telling boolean, slots array<long>"
-FOUND = "id long, item_id long, place int, telling boolean, same boolean"
+FOUND = "id long, item_id long, place int, telling boolean, same boolean, quoted int"
 
 
 class TemplateWords(dict):
@@ -192,12 +193,26 @@ def matching(run: list[dict]) -> list[tuple[int, bool, bool]]:
     return matched
 
 
+def quoted_words(matched: list[tuple[int, bool, bool]]) -> int:
+    """The length of the longest passage without a changed value."""
+    places = np.unique([at for at, _, same in matched if same])
+    if not len(places):
+        return 0
+    ends = np.flatnonzero(np.append(np.diff(places) != 1, True))
+    return int(np.diff(ends, prepend=-1).max()) + WINDOW_WORDS - 1
+
+
 def _judged(batches):
     for batch in batches:
         ids, items, runs = (batch.column(i).to_pylist() for i in range(3))
-        columns = list(zip(*((i, item, *w) for i, item, run in zip(ids, items, runs) for w in matching(run)))) or [()] * 5
-        kinds = pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_()
-        names = ["id", "item_id", "place", "telling", "same"]
+        rows = []
+        for i, item, run in zip(ids, items, runs):
+            matched = matching(run)
+            quoted = quoted_words(matched)
+            rows += [(i, item, *w, quoted) for w in matched]
+        columns = list(zip(*rows)) or [()] * 6
+        kinds = pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_(), pa.int32()
+        names = ["id", "item_id", "place", "telling", "same", "quoted"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
@@ -210,7 +225,8 @@ def contaminated(
     item_text: str = "text", item_key: str = "item_id",
 ) -> DataFrame:
     """One row per document and benchmark item found in it: `doc_id`, `item_id`,
-    `covered` (share of the item's windows, 0.5 to 1) and `verbatim` (no value changed).
+    `covered` (share of the item's windows, up to 1; under 0.5 only where
+    LEAST_QUOTED words or more are quoted in a row) and `verbatim` (no value changed).
 
     The share is taken of all windows and of those that say enough as templates; the
     larger counts, so that changed values in the others don't hide an item.
@@ -236,11 +252,14 @@ def contaminated(
     share = F.greatest(F.col("found") / F.col("n_windows"), F.try_divide("found_telling", "n_telling"))
     return (
         runs.drop("shift").mapInArrow(_judged, FOUND)
-        .groupBy("id", "item_id", "place").agg(F.max("telling").alias("telling"), F.max("same").alias("same"))
-        .groupBy("id", "item_id").agg(F.count("*").alias("found"), F.count_if("telling").alias("found_telling"), F.min("same").alias("verbatim"))
+        .groupBy("id", "item_id", "place").agg(F.max("telling").alias("telling"), F.max("same").alias("same"), F.max("quoted").alias("quoted"))
+        .groupBy("id", "item_id").agg(
+            F.count("*").alias("found"), F.count_if("telling").alias("found_telling"),
+            F.min("same").alias("verbatim"), F.max("quoted").alias("quoted"),
+        )
         .join(sizes, "item_id")
+        .where((share >= LEAST_COVERED) | (F.col("quoted") >= LEAST_QUOTED))
         .select(F.col("id").alias("doc_id"), "item_id", share.alias("covered"), "verbatim")
-        .where(F.col("covered") >= LEAST_COVERED)
     )
 
 

@@ -66,6 +66,13 @@ def test_short_items_within_documents(spark):
     assert out == {(0, 1): (1.0, True), (1, 1): (1.0, True), (3, 2): (1.0, True), (4, 3): (1.0, False)}
 
 
+def test_long_quotes_of_longer_items(spark):
+    words = [f"w{i}x" for i in range(500)]
+    passage = " ".join(words)
+    out = found(spark, ["so " + " ".join(words[100:300]) + " end", " ".join(words[100:140]), " ".join(words[100:150])], [(1, passage)])
+    assert set(out) == {(0, 1), (2, 1)} and all(share < 0.5 and verbatim for share, verbatim in out.values())
+
+
 def test_sample_leaks(spark, sf001):
     squeeze = lambda t: re.sub(r"\s+", " ", t or "").lower()
     docs = {r.doc_id: squeeze(r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
