@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelspark.llm.frames import read, settled, with_columns
 
-LEAST_SUPPORT = 0.002  # of the labelled URLs
+LEAST_URLS = 10  # bad labelled URLs that a rule needs, however many are labelled
 LEAST_CONFIDENCE = 0.9
 BAD = "label=bad"
 
@@ -67,16 +67,23 @@ def url_tokens(url: Column) -> Column:
     ))
 
 
-def mined_rules(labelled: DataFrame, least_support: float = LEAST_SUPPORT, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+def mined_rules(labelled: DataFrame, least_urls: int = LEAST_URLS, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Token combinations that mean a bad URL, from `labelled` (`url`, `bad` boolean).
 
     Columns: `tokens`, `filed` (the rarest of them), `confidence`. Rows without a URL
     or label are left out; without labelled rows there are no rules."""
-    rows = settled(labelled.where("url is not null and bad is not null").select(url_tokens(F.col("url")).alias("tokens"), "bad"))
-    if rows.isEmpty():
-        return rows.select("tokens", F.lit("").alias("filed"), F.lit(0.0).alias("confidence"))
-    items = rows.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(items)
+    usable = labelled.where("url is not null and bad is not null")
+    rows = settled(usable.select(F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"), "bad"))
+    each = rows.select("row", "bad", F.explode("tokens").alias("token"))
+    # A token of fewer bad URLs is in no rule. The miner holds a list of the others, too.
+    telling = each.where("bad").groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= least_urls).select("token")
+    kept = settled(each.join(F.broadcast(telling), "token").groupBy("row", "bad").agg(F.collect_list("token").alias("tokens")))
+    n = kept.count()
+    if n == 0:
+        return kept.select("tokens", F.lit("").alias("filed"), F.lit(0.0).alias("confidence"))
+    items = kept.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
+    share = (least_urls - 0.5) / n  # the miner rounds up to a whole number of URLs
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=least_confidence).fit(items)
     rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.col("antecedent").alias("tokens"), "confidence")
     seen = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("token"), "freq")
     return (

@@ -49,6 +49,14 @@ def test_mined_rules_hold_on_other_pages_of_the_sites(spark):
     assert all((r.verdict == "block") == r.bad and r.rule is None for r in out.collect())
 
 
+def test_a_small_site_among_many_labelled_urls(spark):
+    other = spark.range(20_000).select(F.format_string("https://site%d.org/%d", F.col("id") % 5000, "id").alias("url"), (F.col("id") % 7 == 0).alias("bad"))
+    site = spark.range(20).select(F.format_string("https://pills.shop/%d", "id").alias("url"), F.lit(True).alias("bad"))
+    pages = spark.createDataFrame([("https://pills.shop/buy/77",), ("https://site1.org/77",)], "url string")
+    out = url_rules.judged_urls(pages, other.union(site), rules=())
+    assert {r.host: r.verdict for r in out.collect()} == {"pills.shop": "block", "site1.org": "allow"}
+
+
 def test_odd_rows(spark):
     urls = [None, "", "://", "no scheme/en/", "http://COM/", "x://a.Example.com/en/?://", "http://É.net/es/\n#q", "http://net/es", "a" * 100_000 + "://net/fr/x", "http://com/", "http://com/"]
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
