@@ -152,8 +152,12 @@ def line_filters(counts: DataFrame, least: int = LEAST_DOCUMENTS, earlier: DataF
         frequent = CuckooFilter(tables, int(now.sum()))
         for key in rows["key"][now & ~before]:
             frequent.add(key)
-        for key in rows["key"][before & ~now]:
+        gone = rows["key"][before & ~now]
+        for key in gone:
             frequent.remove(key)
+        for key in rows["key"][now] if len(gone) else ():
+            if key not in frequent:  # a removed line had the same fingerprint
+                frequent.add(key)
         mistaken = [k for k in rows["key"][~now] if k in frequent]
         shard = rows["shard"].iloc[0] if len(rows) else old["shard"].iloc[0]
         return pd.DataFrame({"shard": [shard], "bits": [bits], "tables": [[t.tobytes() for t in frequent.tables]], "mistaken": [mistaken]})

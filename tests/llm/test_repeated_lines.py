@@ -73,3 +73,21 @@ def test_cuckoo_filter_holds_all_it_was_given():
         held.remove(k)
     assert all(k in held for k in keys[2500:])
     assert sum(k in held for k in keys[:2500]) < 25
+
+
+def test_removal_keeps_lines_with_equal_fingerprints(spark):
+    def key(number, print_, bucket):
+        return bytes(4) + number.to_bytes(4, "big") + print_.to_bytes(2, "little") + bucket.to_bytes(6, "little")
+
+    # Equal fingerprints in the same bucket of the first table, but not of the second.
+    stays, goes = key(1, 1, 0), key(2, 1, 4)
+    others = [key(i, i, i) for i in range(10, 40)]
+    filters, before = None, {}
+    for now in ({stays: 10}, dict.fromkeys([stays, *others], 10), dict.fromkeys([stays, *others, goes], 10), {**dict.fromkeys([stays, *others], 10), goes: 1}):
+        counts = spark.createDataFrame([(bytearray(k), n, before.get(k, 0)) for k, n in now.items()], "key binary, n long, was long")
+        filters = repeated_lines.line_filters(counts, earlier=filters).checkpoint()
+        before = now
+    row = filters.first()
+    held = repeated_lines.CuckooFilter(row.tables)
+    assert len(row.tables) > 1 and all(k in held for k in [stays, *others])
+    assert goes not in held or goes in map(bytes, row.mistaken)
