@@ -80,7 +80,7 @@ def test_removal_keeps_lines_with_equal_fingerprints(spark):
         return bytes(4) + number.to_bytes(4, "big") + print_.to_bytes(2, "little") + bucket.to_bytes(6, "little")
 
     # Equal fingerprints in the same bucket of the first table, but not of the second.
-    stays, goes = key(1, 1, 0), key(2, 1, 4)
+    stays, goes = key(1, 2, 0), key(2, 2, 4)
     others = [key(i, i, i) for i in range(10, 40)]
     filters, before = None, {}
     for now in ({stays: 10}, dict.fromkeys([stays, *others], 10), dict.fromkeys([stays, *others, goes], 10), {**dict.fromkeys([stays, *others], 10), goes: 1}):
