@@ -13,6 +13,9 @@ tables:
 * ``chat_format`` - conversations as template text with a loss mask.
 * ``vector_search`` - exact highest inner products.
 * ``quality`` - votes of labelled neighbours in a latent space.
+* ``fingerprints`` - mergeable sketches that estimate how much text documents share.
+* ``filter_audit`` - what quality filters remove alone and in every order.
+* ``manifest`` - a Merkle tree over all rows, with a proof for each.
 
 ``words``, ``graph`` and ``frames`` hold what several of them share.
 """
