@@ -171,21 +171,27 @@ def text_counts(docs: DataFrame, text: str = "text", symbols: str = SYMBOLS) ->
     return rows.mapInArrow(count, schema)
 
 
-def failure_sets(docs: DataFrame, text: str = "text", key: str = "doc_id", part: str = "source") -> DataFrame:
-    """How many documents of each part fail which filters: `part` (a null one is empty
-    text), `good`, `toxic`, `fails` (a bit for each filter, A lowest) and `n`.
-
-    `docs` has booleans `good` and `toxic`. All copies of a text but the one with the
-    smallest id fail the filter for copies. A null id comes before others; of rows that
-    repeat an id and a text, one is the first. No document is joined with its copies:
-    the first of each text are counted, and all others are copies."""
-    cell = ["part", "good", "toxic", "fails"]
+def failed_filters(docs: DataFrame, text: str = "text", key: str = "doc_id", part: str = "source") -> DataFrame:
+    """Per document `id`, `part` (a null one is empty text), `digest` (of the text) and
+    `fails`: a bit for each of CONDITIONS that holds, the first one lowest."""
     counted = text_counts(docs.select(
-        F.col(key).alias("id"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), "good", "toxic",
+        F.col(key).alias("id"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
         F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("digest"), F.col(text).alias("text"),
     ))
     fails = sum((F.when(F.expr(condition), 1 << i).otherwise(0) for i, condition in enumerate(CONDITIONS.values())), F.lit(0))
-    rows = settled(counted.select("id", "digest", "part", "good", "toxic", fails.alias("fails")))
+    return counted.select("id", "part", "digest", fails.alias("fails"))
+
+
+def failure_sets(rows: DataFrame) -> DataFrame:
+    """How many documents of each part fail which filters: `part`, `good`, `toxic`,
+    `fails` (the filter for copies is the highest bit) and `n`.
+
+    `rows` has the columns of failed_filters and booleans `good` and `toxic`. All copies of
+    a text but the one with the smallest id fail the filter for copies. A null id comes
+    before others; of rows that repeat an id and a text, one is the first. No document is
+    joined with its copies: the first of each text are counted, and all others are copies."""
+    cell = ["part", "good", "toxic", "fails"]
+    rows = settled(rows.select("id", "digest", *cell))
     every = rows.groupBy(*cell).agg(F.count("*").alias("n"))
     firsts = (
         rows.groupBy("digest").agg(F.min(F.struct("id", *cell)).alias("first")).select("first.*")
@@ -247,9 +253,8 @@ def interactions(sets: DataFrame) -> DataFrame:
 def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
     """All orders of the filters over all documents, by source, with what their labels
     say about the documents lost."""
-    marked = read(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    docs = read(spark, folder, "documents").select("doc_id", "text", "source")
-    no = F.lit(False)
-    return interactions(failure_sets(
-        docs.join(marked, "doc_id", "left").withColumns({"good": F.coalesce("good", no), "toxic": F.coalesce("toxic", no)})
-    ))
+    labels = read(spark, folder, "labels")
+    marks = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    # Texts stay where they are: labels are joined with what is known of them.
+    failed = failed_filters(read(spark, folder, "documents")).join(marks, "id", "left")
+    return interactions(failure_sets(failed.fillna(False, ["good", "toxic"])))
