@@ -95,7 +95,8 @@ class FactorModel:
 
     def recommend_items(self, k: int, users: DataFrame | None = None, user_col: str = "user_id") -> DataFrame:
         """Top `k` items per user (all users, or the distinct ids of `users`):
-        user_id, rank, movie_id, prediction; ties to the smaller item id."""
+        user_id, rank, movie_id, prediction; ties to the smaller item id. A column
+        `excluded` of the user factors names items that a user is not given."""
         queries = self.user_factors
         if users is not None:
             wanted = users.select(F.col(user_col).alias("id")).where(F.col("id").isNotNull())

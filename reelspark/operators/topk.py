@@ -4,40 +4,48 @@ For every query vector (a user, or a seed film) the k candidate vectors with
 the highest dot product are kept, exact ties going to the smaller candidate
 id. No (query, candidate) pair is ever materialised as a row:
 
-* the smaller side is broadcast as a dense float32 matrix, behind a size
-  check; a side over the bound is cut into hash chunks that each fit, and
-  every chunk is one pass over the other side;
-* the larger side streams through ``mapInArrow`` in its existing partitions
-  (no shuffle), and each Arrow batch is scored against the broadcast matrix
-  in tiles of bounded size with one BLAS matrix product per tile;
-* when the candidates stream and the queries are broadcast, each partition
-  keeps only its own top k per query, and the few partial results are merged
-  per query by a small window (k rows per query per partition and chunk).
+* queries are cut into row groups and candidates into column groups by a hash
+  of their id; each (row group, column group) is a tile, scored by one task;
+* the factor rows reach their tiles through one shuffle. Nothing is collected
+  or broadcast, so neither table passes through the driver;
+* a task holds its candidates as a dense float32 matrix within a size bound,
+  streams its queries past it, and scores them with one BLAS matrix product
+  per block of bounded size;
+* each tile returns at most k rows per query, merged by a small window when
+  there is more than one column group.
+
+The number of groups follows from the sizes of both tables: more rows than
+columns where queries abound, more columns where candidates do.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import cloudpickle
 
 # Task-side code of this module travels with the tasks, so executors need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest broadcast matrix, in bytes, and largest score tile, in floats. Every
-# Python worker holds one copy of the matrix, so an executor with c cores may
-# hold c copies; the session setting below lowers or raises the bound.
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-BROADCAST_BYTES_CONF = "spark.reelspark.topk.broadcastBytes"
+# Largest candidate matrix of one task, in bytes (also a session setting), and
+# largest block of scores, in floats.
+DEFAULT_MATRIX_BYTES = 64 * 1024 * 1024
+MATRIX_BYTES_CONF = "spark.reelspark.topk.matrixBytes"
 TILE_FLOATS = 4 * 1024 * 1024
 
+# A task scores at most about this many pairs, and at least so many unless
+# there are fewer.
+MOST_PAIRS = 1 << 35
+LEAST_PAIRS = 1 << 22
+
 TOPK_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType(), False),
     T.StructField("rank", T.IntegerType(), False),
@@ -92,99 +100,85 @@ def tile_top(scores: np.ndarray, k: int):
     return np.nonzero(scores >= kth[:, None])
 
 
-def _stream_queries_kernel(bc, k: int, tile_floats: int):
-    """Queries stream, candidates are broadcast (sorted by id)."""
+class Grid(NamedTuple):
+    """Row groups (of queries) and column groups (of candidates)."""
 
-    def kernel(batches):
-        cand_ids, cand = bc.value
-        n_c = len(cand_ids)
-        for batch in batches:
-            q_ids, q = _matrix(batch.column("id"), batch.column("features"))
-            if len(q_ids) == 0 or n_c == 0:
-                continue
-            step_r = max(1, min(len(q_ids), tile_floats // max(1, min(n_c, tile_floats))))
-            step_c = max(1, tile_floats // step_r)
-            for r0 in range(0, len(q_ids), step_r):
-                qa = q[r0:r0 + step_r]
-                groups, tbs, scores = [], [], []
-                for c0 in range(0, n_c, step_c):
-                    tile = qa @ cand[c0:c0 + step_c].T
-                    rr, cc = tile_top(tile, k)
-                    groups.append(rr)
-                    tbs.append(cc + c0)
-                    scores.append(tile[rr, cc])
-                g = np.concatenate(groups)
-                tb = np.concatenate(tbs)
-                s = np.concatenate(scores)
-                idx, pos = select_top(g, tb, s, k)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(q_ids[r0:r0 + step_r][g[idx]], pa.int64()),
-                        pa.array((pos + 1).astype(np.int32), pa.int32()),
-                        pa.array(cand_ids[tb[idx]], pa.int64()),
-                        pa.array(s[idx].astype(np.float32), pa.float32()),
-                    ],
-                    schema=pa.schema([
-                        ("query_id", pa.int64()), ("rank", pa.int32()),
-                        ("cand_id", pa.int64()), ("score", pa.float32()),
-                    ]),
-                )
+    rows: int
+    columns: int
 
-    return kernel
 
+def tile_grid(queries: int, candidates: int, row_bytes: int, k: int, tasks: int, matrix_bytes: int) -> Grid:
+    """The grid that moves the fewest bytes. Each query is copied to, and
+    returns k results from, every column group; each candidate is copied to
+    every row group. `tasks` is the parallelism wanted if the work allows it."""
+    pairs = queries * candidates
+    tiles = max(math.ceil(pairs / MOST_PAIRS), min(tasks, math.ceil(pairs / LEAST_PAIRS)))
+    per_query, per_candidate = row_bytes + 16 * k, row_bytes
+    best = math.sqrt(tiles * candidates * per_candidate / (queries * per_query))
+    columns = max(math.ceil(candidates * row_bytes / matrix_bytes), min(tiles, round(best)), 1)
+    return Grid(math.ceil(tiles / columns), columns)
 
-def _stream_candidates_kernel(bc, k: int, tile_floats: int):
-    """Candidates stream, queries are broadcast; emits each partition's
-    top k per query once the partition is consumed."""
 
-    def kernel(batches):
-        q_ids, q = bc.value
-        n_q = len(q_ids)
-        kept_g = np.zeros(0, dtype=np.int64)
-        kept_id = np.zeros(0, dtype=np.int64)
-        kept_s = np.zeros(0, dtype=np.float32)
-        for batch in batches:
-            c_ids, c = _matrix(batch.column("id"), batch.column("features"))
-            if len(c_ids) == 0 or n_q == 0:
-                continue
-            step_q = max(1, tile_floats // max(1, len(c_ids)))
-            step_c = max(1, tile_floats // min(step_q, n_q))
-            for q0 in range(0, n_q, step_q):
-                qa = q[q0:q0 + step_q]
-                for c0 in range(0, len(c_ids), step_c):
-                    tile = qa @ c[c0:c0 + step_c].T
-                    rr, cc = tile_top(tile, k)
-                    kept_g = np.concatenate([kept_g, rr + q0])
-                    kept_id = np.concatenate([kept_id, c_ids[c0:c0 + step_c][cc]])
-                    kept_s = np.concatenate([kept_s, tile[rr, cc]])
-                if len(kept_g) > 4 * k * n_q + 4096:
-                    idx, _ = select_top(kept_g, kept_id, kept_s, k)
-                    kept_g, kept_id, kept_s = kept_g[idx], kept_id[idx], kept_s[idx]
-        idx, pos = select_top(kept_g, kept_id, kept_s, k)
-        if len(idx):
+def _excluded_places(excluded: pa.ListArray, cand_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of every excluded candidate of each query that is among `cand_ids`."""
+    lengths = pa.compute.fill_null(pa.compute.list_value_length(excluded), 0).to_numpy(zero_copy_only=False)
+    ids = excluded.flatten().to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    columns = np.searchsorted(cand_ids, ids)
+    known = columns < len(cand_ids)
+    known[known] = cand_ids[columns[known]] == ids[known]
+    return rows[known], columns[known]
+
+
+def _tile_kernel(k: int, tile_floats: int):
+    """Scores one tile: its candidates come first, then its queries."""
+
+    def best_of(q_ids, q, excluded, cand_ids, cand):
+        n_c = len(cand_ids)
+        step_r = max(1, min(len(q_ids), tile_floats // max(1, min(n_c, tile_floats))))
+        step_c = max(1, tile_floats // step_r)
+        for r0 in range(0, len(q_ids), step_r):
+            qa = q[r0:r0 + step_r]
+            out_rows, out_columns = _excluded_places(excluded.slice(r0, len(qa)), cand_ids)
+            groups, places, scores = [], [], []
+            for c0 in range(0, n_c, step_c):
+                tile = qa @ cand[c0:c0 + step_c].T
+                here = (out_columns >= c0) & (out_columns < c0 + step_c)
+                tile[out_rows[here], out_columns[here] - c0] = -np.inf
+                rr, cc = tile_top(tile, k)
+                kept = tile[rr, cc] > -np.inf
+                groups.append(rr[kept])
+                places.append(cc[kept] + c0)
+                scores.append(tile[rr[kept], cc[kept]])
+            g, at, s = np.concatenate(groups), np.concatenate(places), np.concatenate(scores)
+            idx, pos = select_top(g, at, s, k)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(q_ids[kept_g[idx]], pa.int64()),
+                    pa.array(q_ids[r0:r0 + step_r][g[idx]], pa.int64()),
                     pa.array((pos + 1).astype(np.int32), pa.int32()),
-                    pa.array(kept_id[idx], pa.int64()),
-                    pa.array(kept_s[idx].astype(np.float32), pa.float32()),
+                    pa.array(cand_ids[at[idx]], pa.int64()),
+                    pa.array(s[idx].astype(np.float32), pa.float32()),
                 ],
-                schema=pa.schema([
-                    ("query_id", pa.int64()), ("rank", pa.int32()),
-                    ("cand_id", pa.int64()), ("score", pa.float32()),
-                ]),
+                names=["query_id", "rank", "cand_id", "score"],
             )
 
-    return kernel
-
+    def kernel(batches):
+        parts, matrix = [], None
+        for batch in batches:
+            n_cand = int(np.count_nonzero(~np.asarray(batch.column("is_query").to_numpy(zero_copy_only=False), dtype=bool)))
+            if n_cand:
+                parts.append(_matrix(batch.column("id").slice(0, n_cand), batch.column("features").slice(0, n_cand)))
+            queries = batch.slice(n_cand)
+            if queries.num_rows == 0 or not parts:
+                continue
+            if matrix is None:
+                ids = np.concatenate([ids for ids, _ in parts])
+                order = np.argsort(ids, kind="stable")
+                matrix = ids[order], np.concatenate([m for _, m in parts])[order]
+            q_ids, q = _matrix(queries.column("id"), queries.column("features"))
+            yield from best_of(q_ids, q, queries.column("excluded"), *matrix)
 
-def _broadcast_matrix(df: DataFrame):
-    """Collect a size-checked factor chunk as (ids, matrix) sorted by id and
-    broadcast it to the executors."""
-    table = df.select("id", "features").toArrow()
-    ids, matrix = _matrix(table.column("id"), table.column("features"))
-    order = np.argsort(ids, kind="stable")
-    return df.sparkSession.sparkContext.broadcast((ids[order], np.ascontiguousarray(matrix[order])))
+    return kernel
 
 
 def _merge(partials: DataFrame, k: int) -> DataFrame:
@@ -200,7 +194,7 @@ def top_k_dot(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    max_broadcast_bytes: int | None = None,
+    max_matrix_bytes: int | None = None,
     tile_floats: int = TILE_FLOATS,
 ) -> DataFrame:
     """For each row of `queries` (id, features), the `k` rows of `candidates`
@@ -208,45 +202,41 @@ def top_k_dot(
     (1..k), cand_id and score (float32). Exact ties go to the smaller
     candidate id. Queries with no candidates give no rows.
 
-    `max_broadcast_bytes` defaults to the session setting
-    ``spark.reelspark.topk.broadcastBytes`` (256 MiB when unset)."""
-    queries = queries.select("id", "features")
-    candidates = candidates.select("id", "features")
+    A column `excluded` (array of ids) in `queries` names candidates that the
+    query must not be given; the next best take their places.
+
+    `max_matrix_bytes` defaults to the session setting
+    ``spark.reelspark.topk.matrixBytes`` (64 MiB when unset)."""
     spark = queries.sparkSession
-    if max_broadcast_bytes is None:
-        max_broadcast_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+    nothing = F.lit(None).cast("array<bigint>")
+    excluded = F.col("excluded").cast("array<bigint>") if "excluded" in queries.columns else nothing
+    queries = queries.select("id", "features", excluded.alias("excluded"))
+    candidates = candidates.select("id", "features", nothing.alias("excluded"))
+    if max_matrix_bytes is None:
+        max_matrix_bytes = int(spark.conf.get(MATRIX_BYTES_CONF, str(DEFAULT_MATRIX_BYTES)))
     # Row counts of both sides and the vector length, in one job.
     sides = (
-        queries.select(F.lit(0).alias("_side"), F.size("features").alias("_d"))
-        .unionByName(candidates.select(F.lit(1).alias("_side"), F.size("features").alias("_d")))
-        .groupBy("_side")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("_d").alias("d"))
-        .collect()
+        queries.select(F.lit(True).alias("is_query"), F.size("features").alias("d"))
+        .unionByName(candidates.select(F.lit(False).alias("is_query"), F.size("features").alias("d")))
+        .groupBy("is_query").agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("d")).collect()
     )
-    sizes = {r["_side"]: r for r in sides}
-    n_q = sizes[0]["n"] if 0 in sizes else 0
-    n_c = sizes[1]["n"] if 1 in sizes else 0
-    if n_q == 0 or n_c == 0 or k <= 0:
+    sizes = {r["is_query"]: r for r in sides}
+    if len(sizes) < 2 or k <= 0:
         return spark.createDataFrame([], TOPK_SCHEMA)
-    rank = int(sizes[1]["d"])
-    row_bytes = 4 * rank + 8
-    broadcast_candidates = n_c <= n_q
-    small, big, n_small = (candidates, queries, n_c) if broadcast_candidates else (queries, candidates, n_q)
-    chunks = max(1, math.ceil(n_small * row_bytes / max_broadcast_bytes))
-    results = []
-    for chunk in range(chunks):
-        part = small
-        if chunks > 1:
-            part = small.where(F.pmod(F.xxhash64("id"), F.lit(chunks)) == chunk)
-        bc = _broadcast_matrix(part)
-        if broadcast_candidates:
-            kernel = _stream_queries_kernel(bc, k, tile_floats)
-        else:
-            kernel = _stream_candidates_kernel(bc, k, tile_floats)
-        results.append(big.mapInArrow(kernel, TOPK_SCHEMA))
-    combined = results[0]
-    for extra in results[1:]:
-        combined = combined.unionByName(extra)
-    if broadcast_candidates and chunks == 1:
-        return combined
-    return _merge(combined, k)
+    row_bytes = 4 * int(sizes[False]["d"]) + 8
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grid = tile_grid(sizes[True]["n"], sizes[False]["n"], row_bytes, k, tasks, max_matrix_bytes)
+
+    def group(count: int):
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    placed = (
+        queries.select("*", F.lit(True).alias("is_query"), group(grid.rows).alias("row"), every(grid.columns).alias("column"))
+        .unionByName(candidates.select("*", F.lit(False).alias("is_query"), every(grid.rows).alias("row"), group(grid.columns).alias("column")))
+    )
+    tiles = placed.repartitionById(grid.rows * grid.columns, F.col("row") * grid.columns + F.col("column")).sortWithinPartitions("is_query")
+    found = tiles.select("id", "features", "excluded", "is_query").mapInArrow(_tile_kernel(k, tile_floats), TOPK_SCHEMA)
+    return found if grid.columns == 1 else _merge(found, k)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators import fusion
+from reelspark.operators import folding, fusion, likes, serving
 from reelspark.operators.catalog import flags_to_genres
 from reelspark.operators.factors import FactorModel
 from reelspark.operators.joins import broadcast_if_bounded
@@ -155,6 +155,79 @@ def approx_recommend_all_users(spark: SparkSession, root: str, k: int = 10) -> D
     return approx_recommend_items(saved_model(spark, root), k)
 
 
+# Lists and tables to serve from ------------------------------------------------------
+
+def _stored_by(table: DataFrame, key: str, name: str, output: str | None) -> DataFrame:
+    """Write `table` clustered by `key`, so that a server finds a key's rows together."""
+    path = output or output_dir(table.sparkSession, name)
+    table.repartition(key).sortWithinPartitions(key, "rank").write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def serve_user_lists(spark: SparkSession, root: str, k: int = 10, output: str | None = None) -> DataFrame:
+    """The lists behind a start page: `k` catalogue films that the user has not rated,
+    for every registered user, written as a table keyed by user."""
+    t = Tables(spark, root)
+    lists = serving.user_lists(t.users, t.movies, t.ratings, saved_model(spark, root), k)
+    return _stored_by(lists, "user_id", "user_lists", output)
+
+
+SERVE_USER_LISTS_SQL = """WITH rated AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL),
+popular AS (SELECT movie_id, count(*) AS raters FROM rated GROUP BY movie_id),
+candidates AS (
+    SELECT u.user_id, m.movie_id, 'model' AS source, list_dot_product(uf.features, mf.features)::DOUBLE AS score
+    FROM users u JOIN user_factors uf ON u.user_id = uf.id, movies m JOIN movie_factors mf ON m.movie_id = mf.id
+    UNION ALL
+    SELECT u.user_id, m.movie_id, 'popular', p.raters
+    FROM users u, movies m JOIN popular p ON m.movie_id = p.movie_id
+    WHERE u.user_id NOT IN (SELECT id FROM user_factors)),
+ranked AS (
+    SELECT c.*, row_number() OVER (PARTITION BY c.user_id ORDER BY score DESC, c.movie_id) AS rank
+    FROM candidates c ANTI JOIN rated r ON c.user_id = r.user_id AND c.movie_id = r.movie_id)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, source FROM ranked WHERE rank <= 10"""
+
+
+def films_liked_together(spark: SparkSession, root: str, k: int = 10, output: str | None = None) -> DataFrame:
+    """For every film the `k` films most liked by the same users, from the rating log
+    alone, written as a table keyed by seed."""
+    return _stored_by(likes.films_liked_together(Tables(spark, root).ratings, k), "seed_id", "films_liked_together", output)
+
+
+FILMS_LIKED_TOGETHER_SQL = """WITH latest AS (
+    SELECT user_id, movie_id, rating, row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY unix_timestamp DESC, line_no DESC) AS n
+    FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND unix_timestamp IS NOT NULL),
+likes AS (SELECT user_id, movie_id FROM latest WHERE n = 1 AND rating IN (4, 5)),
+likers AS (SELECT movie_id, count(*) AS n FROM likes GROUP BY movie_id),
+pairs AS (SELECT a.movie_id AS seed_id, b.movie_id, count(*) AS common
+    FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+scored AS (SELECT p.*, common / (x.n + y.n - common) AS similarity
+    FROM pairs p JOIN likers x ON p.seed_id = x.movie_id JOIN likers y ON p.movie_id = y.movie_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY seed_id ORDER BY similarity DESC, common DESC, movie_id) AS rank FROM scored)
+SELECT seed_id, CAST(rank AS INTEGER) AS rank, movie_id, common, similarity FROM ranked WHERE rank <= 10"""
+
+
+def fold_in_users(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Vectors for users whom the saved model does not know, from their ratings; the
+    model is saved with them, ready to be loaded."""
+    model = saved_model(spark, root)
+    users = folding.fold_in_users(Tables(spark, root).ratings, model).checkpoint()
+    folding.with_users(model, users).save(output or output_dir(spark, "model_with_new_users"))
+    return users
+
+
+def request_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many requests for similar films the saved model can answer with at
+    least one catalogued film: day, requests, covered, share."""
+    answered = with_details(similar_movies(spark, root), Tables(spark, root).movies).select("seed_id").distinct().checkpoint()
+    requests = Tables(spark, root).recommendation_requests.select(F.to_date("requested_at").alias("day"), F.col("movie_id").alias("seed_id"))
+    # Counted by seed first: one film may be asked for in a large part of all requests.
+    by_seed = requests.groupBy("day", "seed_id").agg(F.count(F.lit(1)).alias("requests"))
+    covered = by_seed.join(answered.withColumn("answered", F.lit(True)), "seed_id", "left")
+    per_day = covered.groupBy("day").agg(
+        F.sum("requests").alias("requests"), F.coalesce(F.sum(F.when(F.col("answered"), F.col("requests"))), F.lit(0)).alias("covered")
+    )
+    return per_day.withColumn("share", F.col("covered") / F.col("requests"))
 
 
 # Reference SQL (DuckDB, one view per input table) for the model queries. The
@@ -230,3 +303,8 @@ WHERE s.movie_id IN (SELECT movie_id FROM movies)"""
 PRECOMPUTE_SIMILAR_MOVIES_SQL = RANK_BY_SCORE_SQL.replace(
     "WHERE q.id IN (SELECT movie_id FROM recommendation_requests)", ""
 )
+
+REQUEST_COVERAGE_SQL = f"""WITH answered AS (SELECT DISTINCT request_id FROM ({RECOMMEND_FOR_REQUESTS_SQL}))
+SELECT CAST(r.requested_at AS DATE) AS day, count(*) AS requests, count(a.request_id) AS covered,
+    count(a.request_id) / count(*) AS share
+FROM recommendation_requests r LEFT JOIN answered a ON r.request_id = a.request_id GROUP BY 1"""

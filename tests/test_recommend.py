@@ -39,7 +39,7 @@ def test_top_k_matches_brute_force_with_ties(spark, max_bytes):
         (factors(spark, q_ids, q), factors(spark, c_ids, c), q_ids, q, c_ids, c),
         (factors(spark, c_ids, c), factors(spark, q_ids, q), c_ids, c, q_ids, q),
     ]:
-        got = top_k_dot(queries, cands, 5, max_broadcast_bytes=max_bytes).collect()
+        got = top_k_dot(queries, cands, 5, max_matrix_bytes=max_bytes).collect()
         expected = brute_top(qi, qm, ci, cm, 5)
         by_query = {}
         for r in got:
@@ -132,11 +132,11 @@ def test_broadcast_bound_comes_from_the_session(spark):
     q = rng.integers(-3, 4, size=(20, 3)).astype(np.float32)
     c = rng.integers(-3, 4, size=(30, 3)).astype(np.float32)
     expected = brute_top(np.arange(20), q, np.arange(100, 130), c, 4)
-    spark.conf.set("spark.reelspark.topk.broadcastBytes", "100")
+    spark.conf.set("spark.reelspark.topk.matrixBytes", "100")
     try:
         got = top_k_dot(factors(spark, range(20), q), factors(spark, range(100, 130), c), 4).collect()
     finally:
-        spark.conf.unset("spark.reelspark.topk.broadcastBytes")
+        spark.conf.unset("spark.reelspark.topk.matrixBytes")
     for r in got:
         assert expected[r.query_id][r.rank - 1][0] == r.cand_id
     assert len(got) == 80
