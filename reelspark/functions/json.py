@@ -13,6 +13,18 @@ _NAN_TOKEN = r"([:\[,]\s*)NaN(?=\s*[,}\]])"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def _stays_open(text: Column, parsed_in_object: Column) -> Column:
+    """Whether a text that parses as the only element of an array is one value alone.
+
+    A closing bracket in it may end the array early and hide what follows. The same text
+    can't end an object early, too, so it must also parse as a field of one."""
+    return F.when(F.contains(text, F.lit("]")), parsed_in_object.isNotNull()).otherwise(True)
+
+
+def _as_field(text: Column) -> Column:
+    return F.concat(F.lit('{"value":'), text, F.lit("}"))
+
+
 def decode_json(value: Column | str, schema: T.StructType, corrupt_column: str | None = None) -> Column:
     """Parse a binary or text JSON value against `schema` (a struct column).
 
@@ -27,12 +39,14 @@ def decode_json(value: Column | str, schema: T.StructType, corrupt_column: str |
     # text after an object, or a second object, would otherwise go unnoticed.
     strict = {"allowSingleQuotes": "false"}
     elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), strict)
+    in_object = F.from_json(_as_field(text), T.StructType([T.StructField("value", schema)]), strict)["value"]
+    alone = (F.coalesce(F.size(elements), F.lit(0)) == 1) & _stays_open(text, in_object)
     if corrupt_column is None:
-        return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+        return F.when(alone, F.get(elements, F.lit(0)))
     extended = T.StructType([*schema.fields, T.StructField(corrupt_column, T.StringType(), True)])
     parsed = F.from_json(text, extended, {**strict, "columnNameOfCorruptRecord": corrupt_column})
     broken = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], text.alias(corrupt_column))
-    return F.when(F.coalesce(F.size(elements), F.lit(0)) == 1, parsed).otherwise(broken)
+    return F.when(F.coalesce(alone, F.lit(False)), parsed).otherwise(broken)
 
 
 def sanitize_nan_tokens(text: Column) -> Column:
@@ -55,9 +69,10 @@ def parse_for_check(value: Column | str) -> Column:
     null); null when it is not exactly one valid JSON value. Compute it once
     per message."""
     raw = F.col(value) if isinstance(value, str) else value
-    elements = F.try_parse_json(F.concat(F.lit("["), sanitize_nan_tokens(raw.cast("string")), F.lit("]")))
+    text = sanitize_nan_tokens(raw.cast("string"))
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     alone = F.variant_get(elements, "$[1]", "variant").isNull()
-    return F.when(alone, F.variant_get(elements, "$[0]", "variant"))
+    return F.when(alone & _stays_open(text, F.try_parse_json(_as_field(text))), F.variant_get(elements, "$[0]", "variant"))
 
 
 def object_schema(parsed: Column | str) -> Column:

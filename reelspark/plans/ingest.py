@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.operators import catalog
+from reelspark.operators.factors import FactorModel
 from reelspark.operators.joins import broadcast_if_bounded
 from reelspark.schemas import (
     ALL_TOPICS,
@@ -32,6 +33,7 @@ from reelspark.schemas import (
 from reelspark.session import output_dir
 from reelspark.sources import records as rec
 from reelspark.sources import topics
+from reelspark.streaming import monitor
 from reelspark.streaming import sinks as sk
 from reelspark.streaming.source import TopicSource, decode_topic, raw_records, table_folder_source
 from reelspark.tables import Tables
@@ -333,6 +335,51 @@ def upsert_movies_index(spark: SparkSession, root: str, trigger: dict = AVAILABL
     )
 
 
+# Running figures ------------------------------------------------------------------------
+
+def _running(spark: SparkSession, root: str, name: str, output: str | None, max_files: int | None) -> tuple[DataFrame, str, str]:
+    """The rating stream, the folder of a running table and its checkpoint."""
+    base = output or output_dir(spark, name)
+    source = table_folder_source(root, [RATINGS_TOPIC], max_files_per_trigger=max_files)
+    return decode_topic(source.read_stream(spark), RATINGS_TOPIC), os.path.join(base, "table"), os.path.join(base, "checkpoint")
+
+
+def stream_model_monitor(
+    spark: SparkSession, root: str, trigger: dict = AVAILABLE_NOW, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Error of the saved model on live ratings, and how many it cannot score, per day
+    of the rating. `max_files` bounds each micro-batch."""
+    t = Tables(spark, root)
+    decoded, table, checkpoint = _running(spark, root, "model_monitor", output, max_files)
+    totals = monitor.daily_errors(decoded, FactorModel(t.user_factors, t.movie_factors))
+    return monitor.errors_per_day(monitor.run_totals(totals, ["day"], table, checkpoint, trigger))
+
+
+STREAM_MODEL_MONITOR_SQL = """WITH messages AS (SELECT CASE WHEN json_valid(v) THEN v END AS v
+    FROM (SELECT replace(decode(value), 'NaN', 'null') AS v FROM topic_messages WHERE topic = 'ratings_topic')),
+fields AS (SELECT {fields} FROM messages),
+records AS (SELECT DISTINCT * FROM fields
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5 AND unix_timestamp > 0),
+scored AS (SELECT r.*, list_dot_product(u.features, m.features)::DOUBLE AS prediction
+    FROM records r LEFT JOIN user_factors u ON r.user_id = u.id LEFT JOIN movie_factors m ON r.movie_id = m.id)
+SELECT CAST(to_timestamp(unix_timestamp) AT TIME ZONE 'UTC' AS DATE) AS day, count(prediction) AS scored,
+    count(*) - count(prediction) AS unscored, sqrt(avg((rating - prediction) ^ 2)) AS rmse
+FROM scored GROUP BY 1""".format(fields=", ".join(
+    f"CASE WHEN json_type(v, '$.{name}') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.{name}') AS BIGINT) END AS {name}"
+    for name in RATING_FIELDS
+))
+
+
+def stream_trending_films(
+    spark: SparkSession, root: str, trigger: dict = AVAILABLE_NOW, output: str | None = None, max_files: int | None = None, k: int = 10
+) -> DataFrame:
+    """The `k` films of each week that gained most raters over the week before, kept up
+    to date from live ratings."""
+    decoded, table, checkpoint = _running(spark, root, "trending_films", output, max_files)
+    raters = monitor.run_totals(monitor.weekly_raters(decoded), ["week", "movie_id"], table, checkpoint, trigger)
+    return monitor.trending(raters, k)
+
+
 # Quarantine ----------------------------------------------------------------------------
 
 def quarantine_bad_messages(
@@ -360,4 +407,5 @@ def quarantine_bad_messages(
             continue
         good = g if good is None else good.unionByName(g)
     bad = spark.read.parquet(sinks.quarantine_path).select("topic", "part_no", "msg_offset", "reason")
-    return bad if good is None else good.unionByName(bad)
+    every = bad if good is None else good.unionByName(bad)
+    return every.dropDuplicates(["topic", "part_no", "msg_offset"])

@@ -3,9 +3,9 @@ ingest, keyed upsert tables and the quarantine of bad messages.
 
 Every sink that must survive restarts writes through a checkpoint folder, so
 a restarted query resumes after the last committed micro-batch and never
-appends a committed batch twice. Batch-wise writers (``foreachBatch``) key
-their output by batch id and skip a batch whose output is already complete,
-so a replayed batch is written at most once."""
+appends a committed batch twice. Batch-wise writers (``foreachBatch``) may
+write a batch again after a failure: keyed tables are not changed by that, and
+the quarantine's folders, keyed by batch id, are skipped once complete."""
 
 from __future__ import annotations
 
@@ -193,99 +193,36 @@ def _write_batch_once(df: DataFrame, path: str) -> None:
 class KeyedTable:
     """A table keyed by `key`, fed by micro-batches.
 
-    Each micro-batch reduces its records to the latest per key (by the
-    `order` columns, compared left to right; records missing a key or a
-    `required` column are skipped) and stores them as one change set under
-    ``changes/batch_id=N``. Every `compact_every` batches the table so far is
-    folded into ``snapshots/through=N``; reading takes the newest snapshot
-    plus the change sets after it and keeps the latest record per key.
-    Replaying a batch finds its output complete and writes nothing, and an
-    older record never replaces a newer one, whatever batch it arrives in.
-    """
+    Each micro-batch appends its latest record per key (by the `order`
+    columns, compared left to right; records missing a key or a `required`
+    column are skipped). Reading takes the latest record per key of all that
+    was appended. So an older record never replaces a newer one, whatever
+    batch it arrives in, and a batch that is written again changes nothing."""
 
     path: str
     key: tuple[str, ...]
     order: tuple[str, ...]
     value: tuple[str, ...]
     required: tuple[str, ...] = ()
-    compact_every: int = 50
-
-    @property
-    def changes_path(self) -> str:
-        return os.path.join(self.path, "changes")
-
-    @property
-    def snapshots_path(self) -> str:
-        return os.path.join(self.path, "snapshots")
 
     def _latest(self, df: DataFrame) -> DataFrame:
         best = F.max(F.struct(*[F.col(c) for c in self.order], *[F.col(c) for c in self.value]))
-        reduced = df.groupBy(*self.key).agg(best.alias("_best"))
-        return reduced.select(
-            *self.key,
-            *[F.col(f"_best.{c}").alias(c) for c in self.order],
-            *[F.col(f"_best.{c}").alias(c) for c in self.value],
-        )
+        return df.groupBy(*self.key).agg(best.alias("_best")).select(*self.key, "_best.*")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch (records with key, order and value columns)."""
-        keyed = batch
-        for k in (*self.key, *self.required):
-            keyed = keyed.where(F.col(k).isNotNull())
-        _write_batch_once(self._latest(keyed), os.path.join(self.changes_path, f"batch_id={batch_id}"))
-        if self.compact_every > 0 and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch.sparkSession, batch_id)
-
-    def _newest_snapshot(self, spark: SparkSession) -> int | None:
-        """The newest fully written snapshot (one with its success marker)."""
-        try:
-            labels = spark.read.parquet(self.snapshots_path).select("through").distinct().collect()
-        except AnalysisException:
-            return None
-        for through in sorted((int(r["through"]) for r in labels), reverse=True):
-            if _complete(spark, os.path.join(self.snapshots_path, f"through={through}")):
-                return through
-        return None
-
-    def _resolved(self, spark: SparkSession, through: int | None = None) -> DataFrame | None:
-        columns = [*self.key, *self.order, *self.value]
-        snapshot = self._newest_snapshot(spark)
-        parts = []
-        if snapshot is not None:
-            parts.append(
-                spark.read.parquet(self.snapshots_path).where(F.col("through") == snapshot).select(*columns)
-            )
-        try:
-            changes = spark.read.parquet(self.changes_path)
-        except AnalysisException:
-            changes = None
-        if changes is not None:
-            if snapshot is not None:
-                changes = changes.where(F.col("batch_id") > snapshot)
-            if through is not None:
-                changes = changes.where(F.col("batch_id") <= through)
-            parts.append(changes.select(*columns))
-        if not parts:
-            return None
-        union = parts[0]
-        for extra in parts[1:]:
-            union = union.unionByName(extra)
-        return self._latest(union)
-
-    def compact(self, spark: SparkSession, through: int) -> None:
-        """Fold the table up to batch `through` into a snapshot, so later
-        reads skip the change sets it covers."""
-        target = os.path.join(self.snapshots_path, f"through={through}")
-        if _complete(spark, target):
-            return
-        resolved = self._resolved(spark, through)
-        if resolved is not None:
-            resolved.write.mode("append").parquet(target)
+        complete = batch.dropna(subset=[*self.key, *self.required])
+        self._latest(complete).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The table: one row per key with the latest record's order and
         value columns; None before the first batch."""
-        return self._resolved(spark)
+        try:
+            return self._latest(spark.read.parquet(self.path))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
 
 def upsert_stream(
@@ -366,7 +303,9 @@ def classify_messages(records: DataFrame, keep_types: bool = False) -> DataFrame
 @dataclass(frozen=True)
 class QuarantineSinks:
     """Good records go to one folder per topic, bad ones (raw value and
-    reason) to the quarantine folder; both are keyed by batch id."""
+    reason) to the quarantine folder; both are keyed by batch id. A write cut
+    off half-way is repeated and can leave messages twice; their coordinates
+    tell (topic, part_no, msg_offset)."""
 
     path: str
 

@@ -128,7 +128,8 @@ def test_only_one_whole_json_object_counts(spark):
     from reelspark.schemas import RATING_RECORD
 
     good = '{"user_id": 1, "movie_id": 2, "rating": NaN, "unix_timestamp": 3}'
-    bad = [good + " xyz", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", good[:-1], "", None]
+    bad = [good + " xyz", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", good[:-1], "", None,
+           good + "] xyz", good + "] [" + good, good + "} xyz", good + "]", good + "}", good + "," + good + "] xyz", good + "]}"]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate([good, " " + good + "\n", *bad])], "i int, value string")
     out = rows.select(
         "i", decode_json("value", RATING_RECORD).alias("r"), object_schema(parse_for_check("value")).startswith("OBJECT<").alias("ok"),
