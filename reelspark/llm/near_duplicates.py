@@ -4,12 +4,13 @@ Candidates come from tensored banding. Two small collections of half keys, each
 made of a few minhashes, stand for many table keys: every pair of a half key from the
 first with one from the second is one. 2 x 16 half keys of 3 minhashes (96 in all)
 give 256 tables of 6, which would take 1,536 minhashes one by one. Two documents meet
-in a table when they share a half key on both sides.
+in a table when they share a half key on both sides; half keys that only one document has
+are dropped before pairs of them are formed.
 
-Candidates are confirmed on their full shingle sets. The documents of a half key are first
+Candidates are confirmed on their full shingle sets. The documents of a table key are first
 compared with a few heads among them, which joins large groups of copies without comparing
-all their pairs. Only half keys that this leaves in several components are paired to table
-keys, and only documents of different components are compared there.
+all their pairs. Only in tables that this leaves in several components are documents
+compared with each other, and only across components.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ MINHASHES = 2 * HALF_KEYS * HALF_ROWS
 SKETCH_BITS, SKETCHED = 1024, 256
 _LONGS = SKETCH_BITS // 64
 
-# Documents of each half key that all others there are compared with first.
-HEADS = 3
+# Documents of each table key that all others there are compared with first.
+HEADS = 2
 
 _FACTORS = scrambled(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 2048
@@ -104,12 +105,23 @@ def _plausible(n: str, halvings: str, sketch: str, n2: str, halvings2: str, sket
     Never wrong about sets that weren't thinned. Of thinned ones, the difference of a
     similar pair seems too large by five standard deviations at most."""
     more = F.greatest(halvings, halvings2)  # sizes that fit are at most one halving apart
-    own, other = F.when(F.col(halvings) < more, _LONGS).otherwise(0), F.when(F.col(halvings2) < more, _LONGS).otherwise(0)
-    differ = sum((F.bit_count(F.get(sketch, own + i).bitwiseXOR(F.get(sketch2, other + i))) for i in range(_LONGS)), F.lit(0))
+
+    def part(of: str, halved: str) -> Column:
+        return F.slice(of, F.when(F.col(halved) < more, _LONGS + 1).otherwise(1), _LONGS)
+
+    differ = F.aggregate(F.zip_with(part(sketch, halvings), part(sketch2, halvings2), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)
     most = (F.col(n) + F.col(n2)) * ((100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)) / F.pow(F.lit(2.0), more)
     return _similar(F.least(n, n2), F.col(n), F.col(n2)) & (differ <= most + F.when(more > 0, 5 * F.sqrt(most)).otherwise(0.001))
 
 
+def _candidates(pairs: DataFrame, about: DataFrame) -> DataFrame:
+    """Those of `pairs` (`a`, `b`) that may be similar by what `about` says of them."""
+    return (
+        pairs.join(about.toDF("a", "n", "l", "s"), "a").join(about.toDF("b", "n2", "l2", "s2"), "b")
+        .where(_plausible("n", "l", "s", "n2", "l2", "s2")).select("a", "b")
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of `pairs` (`a`, `b`) that are similar by their full shingle sets."""
     return (
@@ -119,37 +131,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _across(placed: DataFrame, by: str) -> DataFrame:
-    """Rows of `placed` (`id`, `component`, `by`) whose `by` occurs in several components."""
-    several = placed.groupBy(by).agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where("_lo < _hi")
-    return placed.join(several.select(by), by)
+def _shared(rows: DataFrame, by: str) -> DataFrame:
+    """Rows of `rows` (`id`, `by`) whose `by` occurs with several ids."""
+    several = settled(rows.groupBy(by).agg(F.min("id").alias("_lo"), F.max("id").alias("_hi")).where("_lo < _hi").select(by))
+    return rows.join(several, by)
 
 
-def table_keys(placed: DataFrame) -> DataFrame:
-    """(`id`, `component`, `half`, `key`): table keys that documents of several components
-    share, each with its half key of the first collection.
+def table_keys(documents: DataFrame) -> DataFrame:
+    """(`id`, `key`): the table keys that several of `documents` share. Those have `id` and
+    the two collections of half keys, `first` and `second`."""
+    firsts = _shared(documents.select("id", F.explode("first").alias("half")), "half")
+    seconds = _shared(documents.select("id", F.explode("second").alias("half2")), "half2")
+    return _shared(firsts.join(seconds, "id").select("id", F.xxhash64("half", "half2").alias("key")), "key").select("id", "key")
 
-    `placed` has `id`, `component`, and the collections `first` and `second`. Half keys
-    that stay within one component are dropped before pairs of them are formed."""
-    firsts = _across(placed.select("id", "component", F.explode("first").alias("half")), "half")
-    seconds = _across(placed.select("id", "component", F.explode("second").alias("half2")), "half2").select("id", "half2")
-    return _across(firsts.join(seconds, "id").select("id", "component", "half", F.xxhash64("half", "half2").alias("key")), "key")
 
-
-def _head_pairs(documents: DataFrame) -> DataFrame:
-    """(`a`, `b`): each document with the heads of every half key of the first collection
-    that it shares. A half key's heads are the first of its documents in HEADS random orders."""
-    halves = documents.select("id", F.explode("first").alias("half"))
+def _head_pairs(keyed: DataFrame) -> DataFrame:
+    """(`a`, `b`): each document with the heads of every table key that it has. A key's
+    heads are the first of its documents in HEADS random orders."""
     first_by = [F.min_by("id", F.xxhash64(F.lit(i), "id")) for i in range(HEADS)]
-    heads = halves.groupBy("half").agg(F.count("*").alias("_n"), F.array(*first_by).alias("heads")).where("_n > 1")
+    heads = settled(keyed.groupBy("key").agg(F.array_distinct(F.array(*first_by)).alias("heads")))
+    return keyed.join(heads, "key").select(F.col("id").alias("a"), F.explode("heads").alias("b")).where("a <> b").distinct()
+
+
+def _pairs_across(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """(`a`, `b`): documents that share a table key but are in different components."""
+    placed = keyed.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where("_lo < _hi")
+    apart = settled(placed.join(several.select("key"), "key"))
     return (
-        halves.join(heads, "half").select(F.col("id").alias("a"), F.explode(F.array_distinct("heads")).alias("b"))
-        .where("a <> b").distinct()
+        apart.toDF("key", "a", "component1").join(apart.toDF("key", "b", "component2"), "key")
+        .where("component1 < component2").select("a", "b").distinct()
     )
 
 
-def near_duplicate_links(signatures: DataFrame, texts: DataFrame) -> DataFrame:
-    """Edges (`a`, `b`) that join all similar documents; `texts` has (`id`, `text`) as bytes."""
+def near_duplicate_groups(signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """The component of each document that is similar to another, as `components` gives
+    it; `texts` has (`id`, `text`) as bytes."""
     filled = signatures.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_sum", "set_mix"]
     # Stored, so that adaptive skew handling can split a large group of copies in the join.
@@ -160,28 +177,12 @@ def near_duplicate_links(signatures: DataFrame, texts: DataFrame) -> DataFrame:
         .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
     )
     about = distinct.select("id", "n_shingles", "halvings", "sketch")
-
-    # Whatever is compared below shares a half key of the first collection, and so has a head.
-    to_head = settled(_head_pairs(distinct))
-    met = to_head.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = settled(maybe_among(texts, "id", met).mapInArrow(_sets, "id long, shingles array<long>"))
-    likely = (
-        to_head.join(about.toDF("a", "n", "l", "s"), "a").join(about.toDF("b", "n2", "l2", "s2"), "b")
-        .where(_plausible("n", "l", "s", "n2", "l2", "s2")).select("a", "b")
-    )
-    links = links.union(settled(_confirmed(likely, sets)))
-
-    found = components(links).withColumnRenamed("node", "id")
-    placed = distinct.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = settled(table_keys(placed).select("id", "component", "half").distinct().join(distinct, "id"))
-    # A pair can share many table keys; it is taken at its smallest common half key.
-    columns = ["half", "component", "n_shingles", "halvings", "sketch", "first", "second"]
-    one = apart.select("id", *columns).toDF("a", "half", "component1", "n", "l", "s", "first1", "second1")
-    other = apart.select("id", *columns).toDF("b", "half2", "component2", "n2", "l2", "s2", "first2", "second2")
-    met_once = (F.array_min(F.array_intersect("first1", "first2")) == F.col("half")) & F.arrays_overlap("second1", "second2")
-    apart_still = F.col("component1") < F.col("component2")
-    left = one.join(other, (F.col("half") == F.col("half2")) & apart_still & _plausible("n", "l", "s", "n2", "l2", "s2") & met_once)
-    return links.union(_confirmed(left.select("a", "b"), sets))
+    keyed = settled(table_keys(distinct))
+    sets = settled(maybe_among(texts, "id", keyed.select("id").distinct()).mapInArrow(_sets, "id long, shingles array<long>"))
+    links = links.union(settled(_confirmed(_candidates(_head_pairs(keyed), about), sets)))
+    found = components(links)
+    missed = settled(_confirmed(_candidates(_pairs_across(keyed, found.withColumnRenamed("node", "id")), about), sets))
+    return found if missed.isEmpty() else components(found.toDF("a", "b").union(missed))
 
 
 def near_duplicate_components(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -195,7 +196,7 @@ def near_duplicate_components(docs: DataFrame, text: str = "text", key: str = "d
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     signatures = settled(texts.mapInArrow(_signatures, SIGNATURE))
-    found = components(near_duplicate_links(signatures, texts))
+    found = near_duplicate_groups(signatures, texts)
     return (
         signatures.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
