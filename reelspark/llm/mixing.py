@@ -104,7 +104,7 @@ def mix_sources(
         rows.groupBy(F.col("_source").alias("_of"), F.col("_bucket").alias("_b")).agg(F.sum("_tokens").alias("_in"))
         .withColumn("_start", F.coalesce(F.sum("_in").over(earlier), F.lit(0)))
         .join(plan, F.col("_of").eqNullSafe(F.col("of")))
-        .select("_of", "_b", "_start", "total", F.col("weight").alias("_weight"), "repeats")
+        .select("_of", "_b", "_start", *[F.col(c).alias(f"_{c}") for c in ("total", "weight", "repeats")])
     )
     within = Window.partitionBy("_source", "_bucket").orderBy("_order", "_tokens").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
@@ -112,10 +112,10 @@ def mix_sources(
         .join(starts, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_bucket") == F.col("_b")))
         .withColumn("_before", F.col("_before") + F.col("_start"))
     )
-    passes = F.floor("repeats")
-    more = F.col("_before") < (F.col("repeats") - passes) * F.col("total")
+    passes = F.floor("_repeats")
+    more = F.col("_before") < (F.col("_repeats") - passes) * F.col("_total")
     copies = (passes + more.cast("int")).cast("int")
-    share = (F.col("_copy") * F.col("total") + F.col("_before")) / F.greatest(F.col("repeats") * F.col("total"), F.lit(1.0))
+    share = (F.col("_copy") * F.col("_total") + F.col("_before")) / F.greatest(F.col("_repeats") * F.col("_total"), F.lit(1.0))
     mixed = placed.withColumn("_copies", copies).where("_copies > 0").withColumn("_copy", F.explode(F.expr("sequence(0, _copies - 1)")))
     out = with_columns(mixed, {
         "tokens": F.col("_tokens"), "weight": F.col("_weight"), "copy": F.col("_copy"),

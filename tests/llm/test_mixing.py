@@ -57,3 +57,11 @@ def test_odd_rows(spark):
     out = mixing.mix_sources(rows)
     assert Counter(r.doc_id for r in out.where("copy = 0").collect()) == {1: 2, 2: 1, None: 1, 3: 2}
     assert mixing.mix_sources(rows.limit(0)).count() == 0
+
+
+def test_columns_named_like_those_of_the_plan(spark):
+    names = ["total", "repeats", "weight", "of", "tokens", "block"]
+    rows = spark.createDataFrame([(i, "ab"[i % 2], "w " * i, *["mine"] * 6) for i in range(20)], ["doc_id", "source", "text", *names])
+    out = mixing.mix_sources(rows)
+    assert out.columns == ["doc_id", "source", "text", "total", "repeats", "of", "tokens", "weight", "copy", "block", "mix_key"]
+    assert {(r.total, r.repeats, r["of"]) for r in out.collect()} == {("mine",) * 3}
