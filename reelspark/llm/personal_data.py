@@ -7,8 +7,9 @@ not looked at twice, and every parser takes time in proportion to what it reads.
 
 Kinds: `email`, `ip` (four numbers up to 255), `card` (13 to 19 digits that pass the
 Luhn check), `phone` (a plus and 9 to 15 digits), `account` (a valid IBAN, or 6 to 17
-digits after a word for account), `address` (a house number and a street name) and
-`login` (user and password in a URL).
+digits after a word for account), `address` (a house number and a street name),
+`login` (user and password in a URL) and `secret` (what is assigned to a token, a key or
+a password).
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from reelspark.llm.frames import bound_batches, read, with_columns
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "account", "address", "login")
+KINDS = (*BASE_KINDS, "account", "address", "login", "secret")
 
 ACCOUNT_WORDS = ("IBAN", "account", "acct", "Konto", "Kontonummer", "cuenta", "compte")
+SECRET_WORDS = ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key", "private_key")
 STREET_WORDS = ("Street", "Avenue", "Road", "Boulevard", "Lane", "Drive")
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -38,7 +40,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\s:.]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _NUMBER_AFTER = re.compile(r"(?: (?:no|number|nr)\b)?[\s:.#]{1,3}([0-9]{6,17})(?![0-9])", re.IGNORECASE)
 _HOUSE = re.compile(r"(?<![0-9A-Za-z])[0-9]{1,5}[A-Za-z]?(?: [A-Z][A-Za-z'-]{0,30}){1,4} $")
-_LOGIN = re.compile(r"[^\s/@:]{1,256}:[^\s/@]{1,256}@[A-Za-z0-9.-]{1,253}")
+_LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
+_ASSIGNED = re.compile(r"""["']?[ \t]{0,3}[:=][ \t]{0,3}(["']?)([^\s"'<>,;]{6,})\1""")
 
 Span = tuple[str, int, int]
 
@@ -65,13 +68,15 @@ class SpanFinder:
         parsers |= {str(d): self.numbers for d in range(10)} | {f"+{d}": self.phone for d in range(10)}
         for word in ACCOUNT_WORDS:
             parsers |= {w: self.account for w in (word, word.lower(), word.capitalize(), word.upper())}
+        for word in SECRET_WORDS:
+            parsers |= {w: self.secret for w in (word, word.capitalize(), word.upper())}
         parsers |= {w: self.address for w in STREET_WORDS}
         for anchor, parser in parsers.items():
             self.anchors.add_word(anchor, (len(anchor), parser))
         self.anchors.make_automaton()
 
     def __call__(self, text: str) -> list[Span]:
-        self.email_from = self.digits_to = 0
+        self.email_from = self.digits_to = self.secret_to = 0
         found = {span for last, (size, parser) in self.anchors.iter(text) for span in parser(text, last - size + 1, last + 1)}
         return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1:]))
 
@@ -119,6 +124,11 @@ class SpanFinder:
         if login := _LOGIN.match(text, after):
             yield "login", after, login.end()
 
+    def secret(self, text: str, at: int, after: int) -> Iterator[Span]:
+        if at >= self.secret_to and (assigned := _ASSIGNED.match(text, after)):
+            self.secret_to = assigned.end()
+            yield "secret", *assigned.span(2)
+
 
 def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with `spans`, an array of (kind, start, end): code points, end exclusive,

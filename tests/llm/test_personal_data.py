@@ -53,6 +53,16 @@ def test_further_kinds_and_long_texts():
         finder(long)
 
 
+def test_secrets_and_long_logins():
+    finder, key = SpanFinder(), "9f" * 400  # made up
+    text = f"""token = "{key}", https://bot:{key}@git.example/x, PASSWORD:hunter22; the secret: no. api_key='abc-123_x' tokens=12345678"""
+    assert [(k, text[a:b]) for k, a, b in finder(text) if k not in PATTERNS] == [
+        ("login", f"bot:{key}@git.example"), ("secret", key), ("secret", "hunter22"), ("secret", "abc-123_x"),
+    ]
+    for long in ("token=" * 100_000, 'token="' * 100_000, "://a:" * 100_000, "x://" + "a:" * 200_000):
+        finder(long)
+
+
 def test_sample_documents(spark, sf001, odd):
     for folder in (sf001, odd):
         texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
