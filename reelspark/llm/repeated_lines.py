@@ -211,11 +211,11 @@ def drop_frequent_lines(docs: DataFrame, filters: DataFrame, text: str = "text")
         marked = _marked(marked, filters.where(F.pmod("shard", F.lit(turns)) == turn).collect())
         if turns > 1:
             marked = settled(marked)
-    lines = F.split(F.col(text), "\n", -1)
+    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_drop", i)), "\n")
     columns = {
         text: F.when(F.size("_drop") == 0, F.col(text)).otherwise(kept),
-        "n_lines": F.coalesce(F.size(lines), F.lit(1)).cast("long"), "n_dropped": F.size("_drop").cast("long"),
+        "n_lines": F.size(lines).cast("long"), "n_dropped": F.size("_drop").cast("long"),
     }
     out = with_columns(marked, {f"_out_{name}": value for name, value in columns.items()})
     plain = [c for c in docs.columns if c.lower() not in {"n_lines", "n_dropped"}]

@@ -91,3 +91,15 @@ def test_removal_keeps_lines_with_equal_fingerprints(spark):
     held = repeated_lines.CuckooFilter(row.tables)
     assert len(row.tables) > 1 and all(k in held for k in [stays, *others])
     assert goes not in held or goes in map(bytes, row.mistaken)
+
+
+def test_missing_texts_are_one_line_in_any_mode(spark):
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "a\n\nb")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            out = repeated_lines.without_frequent_lines(rows).collect()
+            assert {r.doc_id: (r.text, r.n_lines) for r in out} == {1: (None, 1), 2: ("", 1), 3: ("a\n\nb", 3)}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
