@@ -37,8 +37,8 @@ MINHASHES = 2 * HALF_KEYS * HALF_ROWS
 SKETCH_BITS, SKETCHED = 1024, 256
 _LONGS = SKETCH_BITS // 64
 
-# Documents of each table key that all others there are compared with first.
-HEADS = 2
+# A document is first compared with this many others of each of its half keys.
+HEADS = 3
 
 _FACTORS = scrambled(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 2048
@@ -138,30 +138,38 @@ def _shared(rows: DataFrame, by: str) -> DataFrame:
 
 
 def table_keys(documents: DataFrame) -> DataFrame:
-    """(`id`, `key`): the table keys that several of `documents` share. Those have `id` and
-    the two collections of half keys, `first` and `second`."""
+    """(`id`, `half`, `key`): the table keys that several of `documents` share, each with
+    its half key of the first collection. `documents` has `id` and the two collections,
+    `first` and `second`."""
     firsts = _shared(documents.select("id", F.explode("first").alias("half")), "half")
     seconds = _shared(documents.select("id", F.explode("second").alias("half2")), "half2")
-    return _shared(firsts.join(seconds, "id").select("id", F.xxhash64("half", "half2").alias("key")), "key").select("id", "key")
+    return _shared(firsts.join(seconds, "id").select("id", "half", F.xxhash64("half", "half2").alias("key")), "key").select("id", "half", "key")
 
 
 def _head_pairs(keyed: DataFrame) -> DataFrame:
-    """(`a`, `b`): each document with the heads of every table key that it has. A key's
-    heads are the first of its documents in HEADS random orders."""
-    first_by = [F.min_by("id", F.xxhash64(F.lit(i), "id")) for i in range(HEADS)]
-    heads = settled(keyed.groupBy("key").agg(F.array_distinct(F.array(*first_by)).alias("heads")))
-    return keyed.join(heads, "key").select(F.col("id").alias("a"), F.explode("heads").alias("b")).where("a <> b").distinct()
-
-
-def _pairs_across(keyed: DataFrame, found: DataFrame) -> DataFrame:
-    """(`a`, `b`): documents that share a table key but are in different components."""
+    """(`a`, `b`): each document with heads of its table keys. A key has HEADS, the first
+    of its documents in as many random orders. Of all heads that a document meets under
+    one half key, the first of each order counts."""
+    first_by = [F.min(F.struct(F.xxhash64(F.lit(i), "id").alias("at"), "id")).alias(f"_head{i}") for i in range(HEADS)]
+    of_key = settled(keyed.groupBy("key").agg(*first_by))
+    met = keyed.join(of_key, "key").groupBy("id", "half").agg(*[F.min(f"_head{i}").alias(f"_head{i}") for i in range(HEADS)])
+    heads = F.explode(F.array(*[F.col(f"_head{i}.id") for i in range(HEADS)]))
+    return met.select(F.col("id").alias("a"), heads.alias("b")).where("a <> b").distinct()
+
+
+def _likely_across(keyed: DataFrame, documents: DataFrame, found: DataFrame) -> DataFrame:
+    """(`a`, `b`): documents that share a table key, may be similar, and are in different
+    components by `found`."""
     placed = keyed.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where("_lo < _hi")
-    apart = settled(placed.join(several.select("key"), "key"))
-    return (
-        apart.toDF("key", "a", "component1").join(apart.toDF("key", "b", "component2"), "key")
-        .where("component1 < component2").select("a", "b").distinct()
-    )
+    apart = settled(placed.join(several.select("key"), "key").select("id", "component", "half").distinct().join(documents, "id"))
+    # A pair can share many table keys; it is taken at its smallest common half key.
+    columns = ["half", "component", "n_shingles", "halvings", "sketch", "first", "second"]
+    one = apart.select("id", *columns).toDF("a", "half", "component1", "n", "l", "s", "first1", "second1")
+    other = apart.select("id", *columns).toDF("b", "half2", "component2", "n2", "l2", "s2", "first2", "second2")
+    met_once = (F.array_min(F.array_intersect("first1", "first2")) == F.col("half")) & F.arrays_overlap("second1", "second2")
+    apart_still = F.col("component1") < F.col("component2")
+    return one.join(other, (F.col("half") == F.col("half2")) & apart_still & _plausible("n", "l", "s", "n2", "l2", "s2") & met_once).select("a", "b")
 
 
 def near_duplicate_groups(signatures: DataFrame, texts: DataFrame) -> DataFrame:
@@ -181,7 +189,7 @@ def near_duplicate_groups(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     sets = settled(maybe_among(texts, "id", keyed.select("id").distinct()).mapInArrow(_sets, "id long, shingles array<long>"))
     links = links.union(settled(_confirmed(_candidates(_head_pairs(keyed), about), sets)))
     found = components(links)
-    missed = settled(_confirmed(_candidates(_pairs_across(keyed, found.withColumnRenamed("node", "id")), about), sets))
+    missed = settled(_confirmed(_likely_across(keyed, distinct, found.withColumnRenamed("node", "id")), sets))
     return found if missed.isEmpty() else components(found.toDF("a", "b").union(missed))
 
 
