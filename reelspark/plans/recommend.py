@@ -149,10 +149,9 @@ def precompute_similar_movies(spark: SparkSession, root: str, output: str | None
 
 
 def approx_recommend_all_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Top `k` films per user allowing a small recall loss for speed."""
-    from reelspark.operators.approx import approx_recommend_items
-
-    return approx_recommend_items(saved_model(spark, root), k)
+    """Top `k` films per user where a small loss would be allowed. Exact scoring is used:
+    at catalogue sizes of thousands of films it was faster than an index of clusters."""
+    return saved_model(spark, root).recommend_items(k)
 
 
 # Lists and tables to serve from ------------------------------------------------------

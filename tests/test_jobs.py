@@ -55,6 +55,16 @@ def test_holdout_evaluation_laws(spark, sf0001):
     assert row.rmse is None or row.rmse >= 0
 
 
+def test_stored_and_exported_rows_are_those_of_the_tables(spark, sf0001):
+    t = Tables(spark, sf0001)
+    combined = catalog.combined_collection(t.ratings, t.movies, t.users)
+    assert multiset(ingest.prepare_combined_collection(spark, sf0001)) == multiset(combined)
+    ratings = sorted((r.asDict() for r in t.ratings.select(*RATING_RECORD.names).collect()), key=str)
+    exported = sorted((json.loads(r[0]) for r in ingest.export_records(spark, sf0001).collect()), key=str)
+    published = sorted((json.loads(r.value) for r in ingest.publish_topic(spark, sf0001).collect()), key=str)
+    assert exported == ratings and published == ratings
+
+
 def test_published_messages_equal_the_records(spark, sf0001):
     messages = ingest.publish_all_topics(spark, sf0001)
     sets = ingest.record_sets(spark, sf0001)

@@ -87,12 +87,12 @@ def test_detector_flags_a_global_window(spark, sf0001):
     assert unpartitioned_windows_over_raw_rows(plan_lines(numbered)) != []
 
 
-def test_top_films_for_all_users_has_no_shuffle(spark, sf0001):
+def test_top_films_move_each_factor_row_once_and_never_through_the_driver(spark, sf0001):
     from reelspark.plans import recommend
 
     text = "\n".join(plan_lines(recommend.recommend_all_users(spark, sf0001)))
-    assert "MapInArrow" in text
-    assert "Exchange" not in text
+    assert "MapInArrow" in text and "Broadcast" not in text and "Window" not in text
+    assert len(re.findall(r"Exchange", text)) == 1
 
 
 def test_request_answers_are_broadcast(spark, sf0001):

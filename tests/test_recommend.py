@@ -127,7 +127,7 @@ def test_approximate_top_10_recall(spark, sf001):
     assert approx.groupby("user_id").size().eq(10).all()
 
 
-def test_broadcast_bound_comes_from_the_session(spark):
+def test_matrix_bound_comes_from_the_session(spark):
     rng = np.random.default_rng(11)
     q = rng.integers(-3, 4, size=(20, 3)).astype(np.float32)
     c = rng.integers(-3, 4, size=(30, 3)).astype(np.float32)
