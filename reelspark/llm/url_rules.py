@@ -3,7 +3,7 @@
 Written rules come first: the longest that fits decides. For all other URLs, frequent
 combinations of URL tokens (parts of the host, words of the path, file endings, names
 of parameters) that nearly always come with a bad label block. Spark's FP-growth mines
-them; a rule is filed under its rarest token, so that few rules are tried per URL.
+them; a rule is filed under its rarest part, so that few rules are tried per URL.
 """
 
 from __future__ import annotations
@@ -70,27 +70,36 @@ def url_tokens(url: Column) -> Column:
 def mined_rules(labelled: DataFrame, least_urls: int = LEAST_URLS, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Token combinations that mean a bad URL, from `labelled` (`url`, `bad` boolean).
 
-    Columns: `tokens`, `filed` (the rarest of them), `confidence`. Rows without a URL
-    or label are left out; without labelled rows there are no rules."""
+    A rule has `items`, each a list of tokens of which any one will do, and is `filed`
+    under each token of its rarest item. Rows without a URL or label are left out; without
+    labelled rows there are no rules.
+
+    Only the shortest combinations are looked for: what holds a telling token is blocked by
+    that token already. Tokens that always occur in the same URLs are one item. Without
+    either, each further word of a repeated URL would double the number of rules."""
     usable = labelled.where("url is not null and bad is not null")
     rows = settled(usable.select(F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"), "bad"))
     each = rows.select("row", "bad", F.explode("tokens").alias("token"))
-    # A token of fewer bad URLs is in no rule. The miner holds a list of the others, too.
-    telling = each.where("bad").groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= least_urls).select("token")
-    kept = settled(each.join(F.broadcast(telling), "token").groupBy("row", "bad").agg(F.collect_list("token").alias("tokens")))
+    where = [F.bit_xor(F.xxhash64("row", F.lit(i))).alias(f"where{i}") for i in range(2)]  # tells sets of URLs apart
+    # A token of fewer bad URLs is in no rule.
+    frequent = settled(each.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), *where).where(F.col("n_bad") >= least_urls))
+    telling = F.col("n_bad") / F.col("n") >= least_confidence
+    alone = frequent.where(telling).select(F.array(F.array("token")).alias("items"), F.col("token").alias("filed"))
+
+    items = settled(frequent.where(~telling).groupBy("n", "n_bad", "where0", "where1").agg(F.min("token").alias("token"), F.collect_list("token").alias("any_of")))
+    kept = settled(each.join(items.select("token"), "token").groupBy("row", "bad").agg(F.collect_list("token").alias("tokens")))
     n = kept.count()
     if n == 0:
-        return kept.select("tokens", F.lit("").alias("filed"), F.lit(0.0).alias("confidence"))
-    items = kept.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
+        return alone
+    baskets = kept.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
     share = (least_urls - 0.5) / n  # the miner rounds up to a whole number of URLs
-    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=least_confidence).fit(items)
-    rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.col("antecedent").alias("tokens"), "confidence")
-    seen = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("token"), "freq")
-    return (
-        rules.withColumn("token", F.explode("tokens")).join(seen, "token")
-        .groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("freq", "token")).alias("filed"))
-        .select("tokens", "filed", "confidence")
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=least_confidence).fit(baskets)
+    together = (
+        model.associationRules.where(F.array_contains("consequent", BAD))
+        .select("antecedent", F.explode("antecedent").alias("token")).join(items, "token")
+        .groupBy("antecedent").agg(F.collect_list("any_of").alias("items"), F.min_by("any_of", F.struct("n", "token")).alias("rarest"))
     )
+    return alone.union(together.select("items", F.explode("rarest").alias("filed")))
 
 
 def judged_urls(
@@ -99,18 +108,19 @@ def judged_urls(
     """`pages` with `host`, `path`, `rule` (the written rule that decides, or null) and
     `verdict` (allow or block).
 
-    Where no written rule fits, a URL is blocked if it has all tokens of a mined rule.
+    Where no written rule fits, a URL is blocked if it has all items of a mined rule.
     Null URLs, and those without ://, have an empty host and path and are allowed.
     Rows stand for themselves; columns of the input with these names are replaced."""
-    mined = settled(mined_rules(labelled)).toDF("_rule_tokens", "_filed", "_confidence")
+    mined = settled(mined_rules(labelled)).toDF("_items", "_filed")
     host, path = host_of(F.col(url)), path_of(F.col(url))
     rule, verdict = written_rule(host, path, rules)
     rows = pages.withColumn("_tokens", url_tokens(F.col(url)))
-    # Pages of one site mostly have the same tokens: each combination is tried once.
-    blocked = (
+    # Pages of one site mostly have the same tokens: each combination is tried once. The
+    # result is stored, so that adaptive skew handling can split the join with it.
+    blocked = settled(
         rows.select("_tokens").distinct().withColumn("_token", F.explode("_tokens"))
         .join(mined, F.col("_token") == F.col("_filed"))
-        .where(F.size(F.array_except("_rule_tokens", "_tokens")) == 0)
+        .where(F.forall("_items", lambda any_of: F.arrays_overlap(any_of, "_tokens")))
         .select(F.col("_tokens").alias("_blocked")).distinct()
     )
     found = rows.join(blocked, F.col("_tokens") == F.col("_blocked"), "left")
