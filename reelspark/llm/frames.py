@@ -7,13 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.session import shared_root
+from reelspark.session import settled
 
 # Python workers get text in batches of at most this many bytes.
 BATCH_BYTES = 16 * 1024 * 1024
 
-# Whether Spark deletes a query's shuffle files as soon as it ends.
-_SHUFFLES_GO = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+__all__ = ["BATCH_BYTES", "FILTER_BITS", "bit_set", "bound_batches", "maybe_among", "read", "settled", "with_columns"]
 
 # A membership filter has this many bits, whatever it is built from.
 FILTER_BITS = 1 << 23
@@ -30,21 +29,6 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """`df`, computed once and stored in the session's checkpoint folder.
-
-    Once it is stored, nothing needs the shuffles behind it. They go at once, so that the
-    steps of a long job don't add up on the executors' disks."""
-    shared_root(df.sparkSession)
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLES_GO, "false")
-    conf.set(_SHUFFLES_GO, "true")
-    try:
-        return df.select("*").checkpoint()  # planned anew, under this setting
-    finally:
-        conf.set(_SHUFFLES_GO, before)
-
-
 def with_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """`df` with `columns` at its end; columns of `df` with such names go."""
     taken = {c.lower() for c in columns}
