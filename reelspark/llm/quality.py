@@ -128,7 +128,11 @@ class NeighbourVote:
             return out
         near = min(NEIGHBOURS, len(self.good))
         for i in range(0, len(counts), BLOCK):
-            cosines = _unit(_weighted(counts[i : i + BLOCK], self.weights) @ self.axes) @ self.vectors.T
+            rows = counts[i : i + BLOCK]
+            # Products of very few rows are rounded otherwise than those of many: blank rows
+            # fill up to sixteen, so that equal texts get equal scores.
+            filled = np.concatenate([rows, np.zeros((-len(rows) % 16, rows.shape[1]), rows.dtype)])
+            cosines = (_unit(_weighted(filled, self.weights) @ self.axes) @ self.vectors.T)[: len(rows)]
             nearest = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
             votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64)
             total = votes.sum(axis=1)
