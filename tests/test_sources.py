@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from reelspark.schemas import MOVIES, RATING_RECORD
 from reelspark.session import output_dir
 from reelspark.sources import delimited, records, topics
@@ -62,6 +64,14 @@ def test_json_records_round_trip_with_nulls(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_exported_files_are_compressed(spark):
+    path = output_dir(spark, "records")
+    records.export_records(spark.range(20_000).select(F.lit("a").alias("long_field_name"), "id"), path)
+    files = spark.read.format("binaryFile").load(path).select("path", "length").collect()
+    assert all(f.path.endswith(".json.gz") for f in files)
+    assert sum(f.length for f in files) < 0.3 * 20_000 * len('{"long_field_name":"a","id":12345}')
+
+
 def test_array_file_mode(spark):
     path = write_lines(spark, ['[{"user_id": 1, "movie_id": 2, "rating": 3, "unix_timestamp": 4},', '{"user_id": 5, "movie_id": null, "rating": 1, "unix_timestamp": 2}]'], "array")
     back = records.read_records(spark, path, RATING_RECORD, array_file=True)
