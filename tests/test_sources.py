@@ -72,6 +72,29 @@ def test_exported_files_are_compressed(spark):
     assert sum(f.length for f in files) < 0.3 * 20_000 * len('{"long_field_name":"a","id":12345}')
 
 
+def test_array_with_an_object_a_line_is_read_in_parts(spark):
+    lines = [json.dumps({"user_id": i, "movie_id": None, "rating": 3, "unix_timestamp": i}) for i in range(20_000)]
+    path = write_lines(spark, ["[" + lines[0] + ","] + [line + "," for line in lines[1:-1]] + [lines[-1] + "]"], "array")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "65536")
+        back = records.read_records(spark, path, RATING_RECORD, array_file=True)
+        assert back.rdd.getNumPartitions() > 4
+        assert sorted(r.user_id for r in back.collect()) == list(range(20_000))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_array_with_lines_broken_anywhere(spark):
+    rows = [{"user_id": 1, "movie_id": 2, "rating": 3, "unix_timestamp": 4}, {"user_id": 5, "movie_id": None, "rating": 1, "unix_timestamp": 2}]
+    nested = ['[{"user_id": 1, "seen": [{"movie_id": 7},', '{"movie_id": 8}], "movie_id": 2, "rating": 3, "unix_timestamp": 4},', json.dumps(rows[1]) + "]"]
+    for lines in (json.dumps(rows, indent=1).split("\n"), [json.dumps(rows)], nested):
+        back = records.read_records(spark, write_lines(spark, lines, "array"), RATING_RECORD, array_file=True)
+        assert sorted((r.asDict() for r in back.collect()), key=lambda r: r["user_id"]) == rows
+
+
 def test_array_file_mode(spark):
     path = write_lines(spark, ['[{"user_id": 1, "movie_id": 2, "rating": 3, "unix_timestamp": 4},', '{"user_id": 5, "movie_id": null, "rating": 1, "unix_timestamp": 2}]'], "array")
     back = records.read_records(spark, path, RATING_RECORD, array_file=True)
