@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelspark.operators import catalog, quality, stats
 from reelspark.plans import catalog as jobs
 from reelspark.schemas import GENRE_FLAG_COLUMNS, MOVIES, RATINGS, USERS
+from reelspark.tables import Tables
 from tests.compare import assert_same
 
 
@@ -95,6 +96,17 @@ def test_jobs_on_odd_rows_match_reference_sql(spark, odd, duck_odd, name, sql):
     assert_same(getattr(jobs, name)(spark, odd), duck_odd.execute(sql).df())
 
 
+def test_large_dimensions_are_joined_without_sorting(spark, sf001, monkeypatch):
+    tables = Tables(spark, sf001)
+    expected = catalog.combined_collection(tables.ratings, tables.movies, tables.users)
+    monkeypatch.setattr(catalog, "USER_BYTES", 1 << 40)
+    monkeypatch.setattr(catalog, "FILM_BYTES", 1 << 40)
+    joined = catalog.combined_collection(tables.ratings, tables.movies, tables.users)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert joined.exceptAll(expected).isEmpty() and expected.exceptAll(joined).isEmpty()
+
+
 def test_release_dates(spark):
     df = spark.createDataFrame(
         [(t,) for t in ["01-Jan-1995", "4-Feb-1971", "31-Feb-1995", "", "NaN", None, "01-JAN-1995", "001-Jan-1995"]],
