@@ -143,3 +143,10 @@ def test_decode_can_keep_corrupt_values(spark):
     rows = df.select(decode_json("value", RATING_RECORD, "_corrupt").alias("d")).select("d.*").collect()
     assert rows[0].user_id == 1 and rows[0]._corrupt is None
     assert rows[1].user_id is None and rows[1]._corrupt == '{"user_id": 2'
+
+
+def test_stored_messages_are_compressed_well(spark):
+    path = output_dir(spark, "messages")
+    topics.write_messages(topics.to_messages(spark.range(3), "numbers"), path=path)
+    assert all(".zstd." in name for name in os.listdir(path) if name.endswith(".parquet"))
+    assert topics.read_written_messages(spark, path).count() == 3
