@@ -129,10 +129,10 @@ class NeighbourVote:
         near = min(NEIGHBOURS, len(self.good))
         for i in range(0, len(counts), BLOCK):
             rows = counts[i : i + BLOCK]
-            # Products of very few rows are rounded otherwise than those of many: blank rows
-            # fill up to sixteen, so that equal texts get equal scores.
-            filled = np.concatenate([rows, np.zeros((-len(rows) % 16, rows.shape[1]), rows.dtype)])
-            cosines = (_unit(_weighted(filled, self.weights) @ self.axes) @ self.vectors.T)[: len(rows)]
+            # A product's last digits depend on a row's place among the others. They are
+            # rounded off, so that equal texts get equal scores.
+            places = _unit(_weighted(rows, self.weights).astype(np.float64) @ self.axes.astype(np.float64))
+            cosines = np.round(places @ self.vectors.T.astype(np.float64), 9)
             nearest = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
             votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64)
             total = votes.sum(axis=1)
