@@ -41,8 +41,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # largest block of scores, in floats (it should stay in a core's cache).
 DEFAULT_MATRIX_BYTES = 64 * 1024 * 1024
 MATRIX_BYTES_CONF = "spark.reelspark.topk.matrixBytes"
-TILE_FLOATS = 512 * 1024
-TILE_ROWS = 512
+TILE_FLOATS = 384 * 1024
+TILE_ROWS = 384
+# BLAS multiplies so many candidates at a time: it skips the packing of larger matrices,
+# which takes longer than the product when vectors are this short.
+AT_ONCE = 64
 # Of so many neighbouring candidates only the highest score is compared at first.
 GROUPED = 32
 
@@ -158,6 +161,18 @@ class _Candidates(NamedTuple):
         return cls(ids, matrix[order], lengths[order], ids[by_id], by_id, bool(np.isfinite(lengths).all()))
 
 
+def _products(cand: np.ndarray, queries: np.ndarray, out: np.ndarray) -> None:
+    """The scores of candidates (rows) and queries (columns), into `out`."""
+    parts = len(cand) // AT_ONCE
+    whole = parts * AT_ONCE
+    if parts:
+        np.matmul(
+            cand[:whole].reshape(parts, AT_ONCE, cand.shape[1]), queries, out=out[:whole].reshape(parts, AT_ONCE, queries.shape[1])
+        )
+    if whole < len(cand):
+        np.matmul(cand[whole:], queries, out=out[whole:])
+
+
 class _Found:
     """What a block of queries may keep: (row, candidate id, score), cut to the best k
     of each row from time to time."""
@@ -207,17 +222,18 @@ def _tile_kernel(k: int, tile_floats: int):
             least = np.full(len(qa), -np.inf, np.float32)
             found = _Found()
             rows = np.arange(len(qa))
+            turned = np.ascontiguousarray(qa.T)
             for c0 in range(0, len(held.ids), step_c):
                 open_rows = lengths[rows] * held.lengths[c0] >= least[rows]
                 if open_rows.sum() <= 0.75 * len(rows):
                     rows = rows[open_rows]
                     if not len(rows):
                         break
-                    qa = q[r0 + rows]
+                    turned = np.ascontiguousarray(q[r0 + rows].T)
                 cand = held.matrix[c0:c0 + step_c]
                 groups = -(-len(cand) // size)
                 tile = scores[:groups * size * len(rows)].reshape(groups * size, len(rows))
-                np.matmul(cand, qa.T, out=tile[:len(cand)])
+                _products(cand, turned, tile[:len(cand)])
                 tile[len(cand):] = -np.inf
                 if not held.finite:
                     np.copyto(tile, -np.inf, where=np.isnan(tile))
@@ -295,8 +311,10 @@ def top_k_dot(
     `max_matrix_bytes` defaults to the session setting
     ``spark.reelspark.topk.matrixBytes`` (64 MiB when unset)."""
     spark = queries.sparkSession
-    nothing = F.lit(None).cast("array<bigint>")
-    excluded = F.col("excluded").cast("array<bigint>") if "excluded" in queries.columns else nothing
+    # An empty list, not null: Spark goes over the nulls before a row again for every row
+    # that it hands to Python.
+    nothing = F.array().cast("array<bigint>")
+    excluded = F.coalesce(F.col("excluded").cast("array<bigint>"), nothing) if "excluded" in queries.columns else nothing
     queries = queries.select("id", "features", excluded.alias("excluded"))
     candidates = candidates.select("id", "features", nothing.alias("excluded"))
     if max_matrix_bytes is None:
